@@ -1,0 +1,21 @@
+"""The feed transforms and the manifest against their SQL statements."""
+
+from __future__ import annotations
+
+import pytest
+
+from lmpflow.plans import feeds, files
+from tests.oracle import assert_matches_sql, read_sql
+
+CASES = {
+    "dam_hourly": feeds.run_dam_hourly,
+    "rtm_hourly": feeds.run_rtm_hourly,
+    "as_hourly": feeds.run_as_hourly,
+    "file_manifest": files.run_file_manifest,
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_sql(spark, medium, name):
+    df = CASES[name](spark, medium)
+    assert assert_matches_sql(df, read_sql(name), medium) > 0
