@@ -72,14 +72,24 @@ def parse_csv(data: bytes, schema: T.StructType) -> pa.Table:
     return table.select(names)
 
 
-def csv_members(key: str, data: bytes) -> list[bytes]:
-    """The CSV payloads of one object: itself, its gunzipped bytes, or each
-    `.csv` member of a zip archive in archive order."""
-    lower = key.lower()
-    if lower.endswith(".zip"):
+ZIP_MAGIC = (b"PK\x03\x04", b"PK\x05\x06")
+GZIP_MAGIC = b"\x1f\x8b"
+
+
+def csv_members(key: str, data: bytes, container: str = "sniff") -> list[bytes]:
+    """The CSV payloads of one object, in order.
+
+    With `container="sniff"` the bytes decide: a zip archive gives each of its
+    file members in archive order, gzip data its decompressed bytes, anything
+    else itself. `"zip"` insists on an archive (anything else is an error) and
+    `"csv"` takes the bytes as they are.
+    """
+    if container == "csv":
+        return [data]
+    if container == "zip" or data[:4] in ZIP_MAGIC:
         with zipfile.ZipFile(io.BytesIO(data)) as z:
             return [z.read(i) for i in z.infolist() if not i.is_dir()]
-    if lower.endswith(".gz"):
+    if data[:2] == GZIP_MAGIC:
         return [gzip.decompress(data)]
     return [data]
 
@@ -101,7 +111,7 @@ def _batch(key: str, table: pa.Table | None, schema: T.StructType, first_line: i
     return pa.RecordBatch.from_arrays(arrays, names=[f.name for f in out.fields])
 
 
-def decoder(schema: T.StructType, on_error: str = "reject"):
+def decoder(schema: T.StructType, on_error: str = "reject", container: str = "sniff"):
     """A `decode(key, bytes)` function for `map_objects`.
 
     Data lines are numbered from 1 across an archive's members. With
@@ -111,7 +121,7 @@ def decoder(schema: T.StructType, on_error: str = "reject"):
 
     def decode(key: str, data: bytes) -> Iterator[pa.RecordBatch]:
         try:
-            tables = [parse_csv(m, schema) for m in csv_members(key, data)]
+            tables = [parse_csv(m, schema) for m in csv_members(key, data, container)]
         except Exception as exc:
             if on_error == "fail":
                 raise ValueError(f"{key}: {exc}") from exc
@@ -127,11 +137,16 @@ def decoder(schema: T.StructType, on_error: str = "reject"):
 
 
 def scan_reports(
-    keys: DataFrame, root: str, schema: T.StructType, on_error: str = "reject", partitions: int | None = None
+    keys: DataFrame,
+    root: str,
+    schema: T.StructType,
+    on_error: str = "reject",
+    container: str = "sniff",
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Decode every listed report object (`.csv`, `.csv.gz` or `.zip`) under
+    """Decode every listed report object (CSV, gzip CSV or zip of CSVs) under
     `root` into file_key, line_no, the declared columns and `_error`."""
-    return map_objects(keys, root, decoder(schema, on_error), decoded_schema(schema), partitions)
+    return map_objects(keys, root, decoder(schema, on_error, container), decoded_schema(schema), partitions)
 
 
 def rows(decoded: DataFrame) -> DataFrame:
@@ -145,13 +160,21 @@ def rejects(decoded: DataFrame) -> DataFrame:
 
 
 def scan_csv(keys: DataFrame, root: str, feed: str, on_error: str = "fail") -> DataFrame:
-    """CSV report files of one feed, columns bound by header name."""
+    """CSV report files of one feed, columns bound by header name. A file
+    lacking a declared column fails the scan unless `on_error="reject"`."""
     return rows(scan_reports(keys, root, REPORT_SCHEMAS[feed], on_error))
 
 
+def scan_many_files(keys: DataFrame, root: str, feed: str) -> tuple[DataFrame, DataFrame]:
+    """Any number of listed report objects in one scan: (rows, rejects).
+    Listed keys without an object add no rows; no keys gives an empty table."""
+    decoded = scan_reports(keys, root, REPORT_SCHEMAS[feed], "reject")
+    return rows(decoded), rejects(decoded)
+
+
 def scan_zip_csv(keys: DataFrame, root: str, feed: str) -> tuple[DataFrame, DataFrame]:
     """Zip archives of report CSVs: (rows of every member, unreadable archives)."""
-    decoded = scan_reports(keys, root, REPORT_SCHEMAS[feed], "reject")
+    decoded = scan_reports(keys, root, REPORT_SCHEMAS[feed], "reject", container="zip")
     return rows(decoded), rejects(decoded)
 
 
