@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lmpflow.functions.clock import flag_code, hour_start
+from lmpflow.functions.prices import exact_mean
 from lmpflow.operators.validate import key_fields_ok, with_checks
 from lmpflow.schemas import AS_CURVES, AS_PRODUCT_CURVES
 
@@ -53,7 +54,9 @@ def rtm_hourly(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Groups are (node, flag, delivery date, delivery hour); the interval number
     is ignored, so incomplete hours are kept. The mean skips null and NaN
     prices and counts repeated rows each time; a group without any price gives
-    no row. `keep` names extra grouping columns carried in front.
+    no row. The mean is exact and order-independent (see
+    `lmpflow.functions.prices`). `keep` names extra grouping columns carried
+    in front.
     """
     checked = with_checks(raw, "rtm").where(
         key_fields_ok() & F.col("SettlementPointName").isNotNull()
@@ -63,7 +66,7 @@ def rtm_hourly(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         F.col("SettlementPointName").alias("node"),
         flag_code("DSTFlag").alias("repeated_hour_flag"),
         hour_start(F.col("_day"), F.col("_hour")).alias("date"),
-    ).agg(F.avg(_clean("SettlementPointPrice")).alias("rtm"))
+    ).agg(exact_mean(_clean("SettlementPointPrice")).alias("rtm"))
     return hourly.where(F.col("rtm").isNotNull()).select(
         *keep, "node", "repeated_hour_flag", "rtm", "date"
     )
@@ -77,7 +80,7 @@ def as_hour_products(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
     price = _clean("MCPC")
     means = [
-        F.avg(F.when(F.col("AncillaryType") == product, price)).alias(curve)
+        exact_mean(F.when(F.col("AncillaryType") == product, price)).alias(curve)
         for product, curve in AS_PRODUCT_CURVES.items()
     ]
     return checked.groupBy(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lmpflow.functions.clock import fall_back_day, flag_code, hour_start, hours_in_day, report_date, spring_forward_day
 from lmpflow.functions.keys import delivery_day
+from lmpflow.functions.prices import exact_mean
 from lmpflow.operators.choice import chosen_files, dated_files, rows_of_chosen
 from lmpflow.operators.feeds import as_hour_products, as_hourly
 from lmpflow.operators.validate import key_fields_ok, row_validation, with_checks
@@ -172,7 +173,7 @@ def rtm_partial_hours(raw_chosen: DataFrame) -> DataFrame:
     ).agg(
         F.count_distinct(F.when(priced, F.col("DeliveryInterval"))).alias("intervals"),
         F.sum(priced.cast("long")).alias("rows"),
-        F.avg(F.when(priced, price)).alias("rtm"),
+        exact_mean(F.when(priced, price)).alias("rtm"),
     )
     return grouped.where((F.col("rows") >= 1) & (F.col("intervals") < 4)).select(
         "node", "date", "repeated_hour_flag", "intervals", F.col("rows").cast("long").alias("rows"), "rtm"

@@ -11,7 +11,7 @@ WITH ok AS (
       AND DeliveryHour BETWEEN 1 AND 24
       AND DSTFlag IN ('N', 'Y')
 )
-SELECT node, repeated_hour_flag, avg(price) AS rtm, date
+SELECT node, repeated_hour_flag, (sum(CAST(round(price * 1000000) AS BIGINT)) / count(price)) / 1000000.0 AS rtm, date
 FROM ok
 GROUP BY node, repeated_hour_flag, date
-HAVING avg(price) IS NOT NULL
+HAVING count(price) > 0

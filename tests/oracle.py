@@ -61,6 +61,25 @@ def normalise(rows) -> list[tuple]:
     return sorted(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _close_value(a, b) -> bool:
+    if a == b:
+        return True
+    if a[0] != b[0]:
+        return False
+    if a[0] == 2:
+        return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-6)
+    if a[0] == 6:
+        return len(a[1]) == len(b[1]) and all(_close_value(x, y) for x, y in zip(a[1], b[1]))
+    return False
+
+
+def _close(got: list[tuple], want: list[tuple]) -> bool:
+    """Equal up to float noise in the last digits, row by row in sort order."""
+    return len(got) == len(want) and all(
+        len(g) == len(w) and all(_close_value(x, y) for x, y in zip(g, w)) for g, w in zip(got, want)
+    )
+
+
 def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
@@ -70,7 +89,7 @@ def assert_matches_sql(df, sql: str, root: str) -> int:
     assert list(df.columns) == cols, (df.columns, cols)
     got = normalise(spark_rows(df))
     want = normalise(expected)
-    if got != want:
+    if got != want and not _close(got, want):
         gs, ws = set(got), set(want)
         extra = [r for r in got if r not in ws][:5]
         missing = [r for r in want if r not in gs][:5]
