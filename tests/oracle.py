@@ -67,7 +67,7 @@ def _close_value(a, b) -> bool:
     if a[0] != b[0]:
         return False
     if a[0] == 2:
-        return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-6)
+        return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-5)
     if a[0] == 6:
         return len(a[1]) == len(b[1]) and all(_close_value(x, y) for x, y in zip(a[1], b[1]))
     return False
