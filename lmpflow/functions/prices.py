@@ -17,8 +17,11 @@ MICROS = 1_000_000
 
 
 def micro_units(price: Column) -> Column:
-    """A price as a whole number of millionths (null stays null)."""
-    return F.round(price * F.lit(MICROS)).cast("long")
+    """A price as a whole number of millionths (null stays null).
+
+    `rint` rounds in the double domain (Spark's `round` goes through
+    BigDecimal and costs several times more per row)."""
+    return F.rint(price * F.lit(MICROS)).try_cast("long")
 
 
 def exact_mean(price: Column) -> Column:
