@@ -173,10 +173,10 @@ def publish_checksums(published: DataFrame, target_root: str) -> DataFrame:
     """Publish every key and report the bytes written: size, SHA-256 of the
     gzip file and of its CSV text.
 
-    Files are written as the single-machine tool wrote them: pandas CSV text
-    (no index, `yyyy-MM-dd HH:mm:ss` times, shortest float repr, empty nulls)
-    compressed with gzip level 9 and a zero header time, so equal rows in
-    equal order always give equal bytes.
+    Files hold pandas CSV text (no index, `yyyy-MM-dd HH:mm:ss` times,
+    shortest float repr, empty nulls) compressed with gzip level 9 and a zero
+    header time, so equal rows in equal order always give equal bytes and
+    downstream checksums stay stable across reruns.
     """
     write_keyed_csv(published, target_root, order_by=["line_no"], layout="published")
     keys = published.select(F.col("output_key").alias("file_key")).distinct()
