@@ -9,9 +9,10 @@ from lmpflow.functions.clock import (
     report_date,
     spring_forward_day,
 )
-from lmpflow.functions.keys import delivery_day, feed_of, file_date, is_readable, key_part, output_key
+from lmpflow.functions.keys import curve_name, delivery_day, feed_of, file_date, is_readable, key_part, output_key
 
 __all__ = [
+    "curve_name",
     "delivery_day",
     "fall_back_day",
     "feed_of",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lmpflow.schemas import FEED_PREFIXES, ISO
+from lmpflow.schemas import AS_PRODUCT_CURVES, FEED_PREFIXES, ISO
 
 # A date embedded between underscores, as in `dam_spp_20221105_r00.csv`.
 UNDERSCORE_DATE = r"_(\d{8})_"
@@ -81,3 +81,11 @@ def output_key(curve: str | Column, node: str | Column, ts: str | Column = "date
 def key_part(key: str | Column, n: int) -> Column:
     """The n-th `/`-separated part of a key (1-based; negative counts from the end)."""
     return F.split_part(_col(key), F.lit("/"), F.lit(n))
+
+
+def curve_name(product: str | Column) -> Column:
+    """Published curve of an ancillary-service product (`RRS` -> `spin`, ...);
+    other product names are returned unchanged."""
+    names = F.create_map(*[x for kv in AS_PRODUCT_CURVES.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
+    p = _col(product)
+    return F.coalesce(F.try_element_at(names, p), p)

@@ -61,33 +61,43 @@ def rtm_hourly(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     checked = with_checks(raw, "rtm").where(
         key_fields_ok() & F.col("SettlementPointName").isNotNull()
     )
-    hourly = checked.groupBy(
+    keyed = checked.select(
         *keep,
         F.col("SettlementPointName").alias("node"),
-        flag_code("DSTFlag").alias("repeated_hour_flag"),
         hour_start(F.col("_day"), F.col("_hour")).alias("date"),
-    ).agg(exact_mean(_clean("SettlementPointPrice")).alias("rtm"))
+        flag_code("DSTFlag").alias("repeated_hour_flag"),
+        _clean("SettlementPointPrice").alias("_price"),
+    )
+    # Grouping on projected columns keeps the output hash-partitioned by
+    # (node, date, repeated_hour_flag), so a later join or aggregate on those
+    # keys reuses the partitioning instead of shuffling again.
+    hourly = keyed.groupBy(*keep, "node", "date", "repeated_hour_flag").agg(
+        exact_mean(F.col("_price")).alias("rtm")
+    )
     return hourly.where(F.col("rtm").isNotNull()).select(
         *keep, "node", "repeated_hour_flag", "rtm", "date"
     )
 
 
 def as_hour_products(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Per (keep, date, flag): the mean price of each product and the set of
-    products priced in that hour (`priced`), plus every product in the hour."""
+    """Per (keep, date, flag): the mean price of each published product and
+    the set of all products priced in that hour (`priced`)."""
     checked = with_checks(raw, "as").where(
         key_fields_ok() & F.col("AncillaryType").isNotNull()
     )
-    price = _clean("MCPC")
+    keyed = checked.select(
+        *keep,
+        hour_start(F.col("_day"), F.col("_hour")).alias("date"),
+        flag_code("DSTFlag").alias("repeated_hour_flag"),
+        "AncillaryType",
+        _clean("MCPC").alias("_price"),
+    )
+    price = F.col("_price")
     means = [
         exact_mean(F.when(F.col("AncillaryType") == product, price)).alias(curve)
         for product, curve in AS_PRODUCT_CURVES.items()
     ]
-    return checked.groupBy(
-        *keep,
-        hour_start(F.col("_day"), F.col("_hour")).alias("date"),
-        flag_code("DSTFlag").alias("repeated_hour_flag"),
-    ).agg(
+    return keyed.groupBy(*keep, "date", "repeated_hour_flag").agg(
         *means,
         F.collect_set(F.when(price.isNotNull(), F.col("AncillaryType"))).alias("priced"),
     )

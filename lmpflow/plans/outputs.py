@@ -29,7 +29,8 @@ from lmpflow.sources.tables import raw_table, read_table
 
 
 def prices_rows(listing: DataFrame, dam_raw: DataFrame, as_raw: DataFrame, rtm_raw: DataFrame) -> DataFrame:
-    """Every feed as rows of the canonical price table, whole-row distinct."""
+    """Every feed as rows of the canonical price table (the writer removes
+    whole-row duplicates)."""
     dam = dam_daily(listing, dam_raw).select(
         F.lit("dam").alias("curve"), "node", "date", "repeated_hour_flag", F.col("dam").alias("price")
     )
@@ -49,7 +50,7 @@ def prices_rows(listing: DataFrame, dam_raw: DataFrame, as_raw: DataFrame, rtm_r
         "price",
         F.year("date").alias("year"),
         F.month("date").alias("month"),
-    ).distinct()
+    )
 
 
 def build_prices_table(spark: SparkSession, root: str, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lmpflow.functions.clock import fall_back_day, flag_code, hour_start, hours_in_day, report_date, spring_forward_day
-from lmpflow.functions.keys import delivery_day
+from lmpflow.functions.keys import curve_name, delivery_day
 from lmpflow.functions.prices import exact_mean
 from lmpflow.operators.choice import chosen_files, dated_files, rows_of_chosen
 from lmpflow.operators.feeds import as_hour_products, as_hourly
@@ -191,14 +191,8 @@ def as_day_completeness(raw_chosen: DataFrame) -> DataFrame:
         F.count("*").alias("hours"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("priced")))).alias("products"),
     )
-    curve_of = list(AS_PRODUCT_CURVES.items())
-    absent = F.filter(
-        F.array(*[F.lit(c) for c in AS_CURVES]),
-        lambda c: ~F.exists(
-            F.col("products"),
-            lambda p: F.coalesce(*[F.when((p == prod) & (c == curve), F.lit(True)) for prod, curve in curve_of], F.lit(False)),
-        ),
-    )
+    priced_curves = F.transform("products", lambda p: curve_name(p))
+    absent = F.filter(F.array(*[F.lit(c) for c in AS_CURVES]), lambda c: ~F.array_contains(priced_curves, c))
     return per_day.join(kept, ["delivery_day", "day"], "left").select(
         "delivery_day",
         "day",

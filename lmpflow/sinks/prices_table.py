@@ -18,12 +18,19 @@ PARTITION_COLUMNS = ["curve", "iso", "year", "month"]
 
 
 def write_prices(prices: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Replace the touched (curve, iso, year, month) partitions at `path`."""
+    """Replace the touched (curve, iso, year, month) partitions at `path` with
+    the distinct rows of `prices`.
+
+    The range partitioning on (curve, iso, year, month, node) also clusters
+    equal rows together, so whole-row de-duplication runs inside each range
+    without a second shuffle.
+    """
     spark = prices.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         prices.select(*[f.name for f in PRICES.fields])
         .repartitionByRange(n, *PARTITION_COLUMNS, "node")
+        .dropDuplicates()
         .sortWithinPartitions(*PARTITION_COLUMNS, "node", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -95,26 +95,29 @@ def ingest_batch(
     ingest_entries(chosen, raws, epoch).write.mode("overwrite").parquet(f"{state_root}/ingest_log/epoch={epoch}")
 
 
+def listing_drops(spark: SparkSession, arrivals_path: str, files_per_batch: int = 1) -> DataFrame:
+    """A listing stream from Parquet files of listing rows dropped in a folder
+    (for listings exported by another system)."""
+    return spark.readStream.schema(LISTING).option("maxFilesPerTrigger", files_per_batch).parquet(arrivals_path)
+
+
 def start_ingest(
     spark: SparkSession,
-    arrivals_path: str,
+    arrivals: DataFrame,
     raws: dict[str, DataFrame],
     published_root: str,
     state_root: str,
     checkpoint: str,
-    files_per_batch: int = 1,
     after_batch: Callable[[int], None] | None = None,
 ):
-    """Start the ingest stream over listing files dropped in `arrivals_path`
-    and return the running query. It processes what has arrived and stops.
+    """Start the ingest over a listing stream (file_key, size_bytes,
+    modified_at) and return the running query. It processes what has arrived
+    and stops.
 
+    The stream can be `lmpflow.sources.listing.listing_stream` over the report
+    bucket itself, or `listing_drops` over exported listing files.
     `after_batch(epoch)` is called after a batch's work, before its commit.
     """
-    arrivals = (
-        spark.readStream.schema(LISTING)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(arrivals_path)
-    )
 
     def run(batch: DataFrame, epoch: int) -> None:
         ingest_batch(spark, batch, epoch, raws, published_root, state_root)

@@ -159,3 +159,27 @@ def test_write_csv_gz_replaces_target(spark, scratch):
         lines = f.read().splitlines()
     assert lines == ["date,node,dam,repeated_hour_flag", "2022-01-01 00:00:00,N 1,1.0,0", "2022-01-01 00:00:00,N 1,1.0,0"]
     assert sorted(os.listdir(os.path.dirname(target))) == ["hourly.csv.gz"]
+
+
+def test_list_objects_keeps_every_object(spark, scratch):
+    from lmpflow.sources.listing import list_objects
+
+    for key, data in (("top.txt", b"t"), ("a/_SUCCESS", b""), ("a/2022/09/r.csv", b"abc"), ("a/2022/09/.keep", b""),
+                      ("b/x/y/z/deep.zip", b"zz")):
+        put(scratch, key, data)
+    got = sorted((r.file_key, r.size_bytes) for r in list_objects(spark, scratch).collect())
+    assert got == [("a/2022/09/.keep", 0), ("a/2022/09/r.csv", 3), ("a/_SUCCESS", 0), ("b/x/y/z/deep.zip", 2), ("top.txt", 1)]
+    assert all(r.modified_at is not None for r in list_objects(spark, scratch).collect())
+
+
+def test_listing_stream_sees_new_objects(spark, scratch):
+    from lmpflow.sources.listing import listing_stream
+
+    root = os.path.join(scratch, "bucket")
+    put(root, "00012331/2022/09/dam_20220921_r00.csv", b"abc")
+    out = os.path.join(scratch, "out")
+    q = listing_stream(spark, root).writeStream.format("parquet").option("path", out).option(
+        "checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = [(r.file_key, r.size_bytes) for r in spark.read.parquet(out).collect()]
+    assert got == [("00012331/2022/09/dam_20220921_r00.csv", 3)]
