@@ -19,6 +19,8 @@ from lmpflow.operators.feeds import dam_hourly, rtm_hourly
 from lmpflow.operators.validate import NODE_COLUMN, quarantine
 from lmpflow.plans.feeds import dam_daily, rtm_chosen_hourly
 from lmpflow.schemas import MARKET_TZ
+from lmpflow.session import work_dir
+from lmpflow.sources.objects import path_exists
 from lmpflow.sources.tables import raw_table, read_table
 
 QUANTILE_ACCURACY = 10_000
@@ -168,31 +170,65 @@ def utc_quarantine(daily: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
     return with_utc_instant(daily, tz).where(~F.col("_valid")).drop("_valid", "hour_start_utc")
 
 
-def latest_price_upsert(dam_raw: DataFrame, listing: DataFrame) -> DataFrame:
-    """One day-ahead price per node and hour: the one from the most recently
-    modified report (ties: larger file key, then later line).
+LATEST_COLUMNS = ["node", "date", "repeated_hour_flag", "price", "source_key", "modified_at", "line_no"]
 
-    `max_by` over an ordering struct is an ordinary aggregate, so it combines
-    map-side and is independent of the order files are applied in.
-    """
+
+def _latest_per_key(rows: DataFrame) -> DataFrame:
+    """Per (node, date, flag) the row of the latest modified file, ties to the
+    larger key, then the later line. `max_by` over an ordering struct is an
+    ordinary aggregate, so it combines map-side."""
+    order = F.struct("modified_at", "source_key", "line_no")
+    kept = F.max_by(F.struct("price", "source_key", "modified_at", "line_no"), order).alias("_kept")
+    return rows.groupBy("node", "date", "repeated_hour_flag").agg(kept).select(
+        "node", "date", "repeated_hour_flag", "_kept.*"
+    )
+
+
+def latest_candidates(dam_raw: DataFrame, listing: DataFrame) -> DataFrame:
+    """Hourly day-ahead rows of the given reports reduced to one per key, with
+    their file's modified_at (LATEST_COLUMNS)."""
     rows = dam_hourly(dam_raw, keep=["file_key", "line_no"]).join(
         listing.select("file_key", "modified_at"), "file_key", "left"
     )
-    order = F.struct("modified_at", "file_key", "line_no")
-    return rows.groupBy("node", "date", "repeated_hour_flag").agg(
-        F.max_by(F.struct(F.col("dam").alias("price"), F.col("file_key").alias("source_key")), order).alias("_kept")
-    ).select("node", "date", "repeated_hour_flag", "_kept.price", "_kept.source_key")
+    return _latest_per_key(
+        rows.select(
+            "node", "date", "repeated_hour_flag", F.col("dam").alias("price"),
+            F.col("file_key").alias("source_key"), "modified_at", "line_no",
+        )
+    )
 
 
 def upsert_latest(state: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Apply newer rows to a keyed latest-price table: changed keys are
-    replaced, new keys inserted. Both sides carry node, date,
-    repeated_hour_flag, price, source_key and modified_at."""
-    both = state.unionByName(incoming)
-    order = F.struct("modified_at", "source_key", F.col("line_no"))
-    return both.groupBy("node", "date", "repeated_hour_flag").agg(
-        F.max_by(F.struct("price", "source_key", "modified_at", "line_no"), order).alias("_kept")
-    ).select("node", "date", "repeated_hour_flag", "_kept.*")
+    """A keyed latest-price table after applying newer rows: changed keys are
+    replaced, new keys inserted, older incoming rows ignored. The result does
+    not depend on the order batches are applied in."""
+    return _latest_per_key(state.select(*LATEST_COLUMNS).unionByName(incoming.select(*LATEST_COLUMNS)))
+
+
+def apply_latest(spark: SparkSession, incoming: DataFrame, path: str) -> None:
+    """Upsert `incoming` into the keyed table at `path`, partitioned by month.
+
+    Only the months the incoming rows fall in are read and replaced; the new
+    months are first written to the shared work folder, because a partition
+    cannot be overwritten by a plan that still reads it.
+    """
+    month = F.date_format("date", "yyyyMM")
+    incoming = incoming.withColumn("month_key", month)
+    if path_exists(path):
+        months = incoming.select("month_key").distinct()
+        state = spark.read.parquet(path).join(months, "month_key", "left_semi")
+        merged = upsert_latest(state, incoming)
+    else:
+        merged = incoming.select(*LATEST_COLUMNS)
+    staged = work_dir(spark, "latest")
+    merged.withColumn("month_key", month).write.mode("overwrite").parquet(staged)
+    spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "month_key"
+    ).parquet(path)
+
+
+def latest_price_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select("node", "date", "repeated_hour_flag", "price", "source_key")
 
 
 def _files_with_day(listing: DataFrame, feed: str, day_offset: int, first_day=None, last_day=None) -> DataFrame:
@@ -289,8 +325,16 @@ def run_utc_hourly_prices(spark: SparkSession, root: str, tz: str = MARKET_TZ) -
     return utc_hourly_prices(_daily(spark, root), tz)
 
 
-def run_latest_price_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return latest_price_upsert(raw_table(spark, root, "dam"), read_table(spark, root, "report_files"))
+def run_latest_price_upsert(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Build the keyed latest-price table by upserting the reports in two
+    batches (split by key hash, so the order of files is arbitrary)."""
+    listing = read_table(spark, root, "report_files")
+    raw = raw_table(spark, root, "dam")
+    path = path or work_dir(spark, "latest-prices") + "/table"
+    half = F.pmod(F.xxhash64("file_key"), F.lit(2))
+    for part in (1, 0):
+        apply_latest(spark, latest_candidates(raw.where(half == part), listing), path)
+    return latest_price_table(spark, path)
 
 
 def run_dam_all_files_hourly(spark: SparkSession, root: str, day_offset: int = 1) -> DataFrame:

@@ -84,7 +84,15 @@ def publish(spark: SparkSession, new: DataFrame, root: str | None, existing: Dat
 
     `existing` overrides the published state (by default the touched keys'
     files under `root` are read). With `root=None` nothing is written.
+
+    The new rows are written once to the shared work folder and read back, so
+    the report scan behind them runs once although the touched-key list, the
+    existing-row filter and the merge all use them, and a lost executor
+    recomputes from that table rather than from the raw reports.
     """
+    staged_new = work_dir(spark, "new-rows")
+    new.write.mode("overwrite").parquet(staged_new)
+    new = spark.read.parquet(staged_new)
     if existing is None:
         if root is None:
             raise ValueError("either a published root or the existing rows are needed")

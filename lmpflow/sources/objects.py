@@ -34,6 +34,14 @@ def filesystem(root: str):
     return pafs.LocalFileSystem(), root
 
 
+def path_exists(path: str) -> bool:
+    """Whether a file or folder exists at `path` (local path or URI)."""
+    from pyarrow import fs as pafs
+
+    fs, p = filesystem(path)
+    return fs.get_file_info(p).type != pafs.FileType.NotFound
+
+
 def read_object(fs, path: str) -> bytes | None:
     """Whole content of an object, or None when it does not exist."""
     from pyarrow import fs as pafs
