@@ -23,38 +23,33 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lmpflow.operators.choice import chosen_files, dated_files, rows_of_chosen
+from lmpflow.operators.choice import chosen_files, dated_files
 from lmpflow.operators.feeds import as_hourly, dam_hourly, rtm_hourly
 from lmpflow.operators.merge import PUBLISHED_COLUMNS, series_rows
 from lmpflow.operators.reshape import as_curves_long
 from lmpflow.operators.validate import with_checks
 from lmpflow.plans.publish import publish
 from lmpflow.schemas import LISTING
+from lmpflow.sinks.landing import land_raw, read_landed, rows_of_files
 from lmpflow.sources.published import scan_published_rows
 
 
-def new_series_rows(chosen: DataFrame, raws: dict[str, DataFrame]) -> DataFrame:
-    """Series rows of every feed recomputed from the chosen files."""
-    def pick(feed):
-        return chosen.where(F.col("feed") == feed).select("file_key", "delivery_day")
-
-    dam = series_rows(dam_hourly(rows_of_chosen(raws["dam"], pick("dam"))), "dam", "node", "dam")
-    rtm = series_rows(rtm_hourly(rows_of_chosen(raws["rtm"], pick("rtm"))), "rtm", "node", "rtm")
-    wide = as_hourly(rows_of_chosen(raws["as"], pick("as")), scope=["delivery_day"])
+def new_series_rows(rows: dict[str, DataFrame]) -> DataFrame:
+    """Series rows of every feed from the raw rows of the chosen files."""
+    dam = series_rows(dam_hourly(rows["dam"]), "dam", "node", "dam")
+    rtm = series_rows(rtm_hourly(rows["rtm"]), "rtm", "node", "rtm")
+    wide = as_hourly(rows["as"], scope=["delivery_day"])
     as_ = series_rows(as_curves_long(wide), F.col("curve"), "hub", "price")
     return dam.unionByName(rtm).unionByName(as_)
 
 
-def ingest_entries(chosen: DataFrame, raws: dict[str, DataFrame], run_id: int) -> DataFrame:
+def ingest_entries(chosen: DataFrame, rows: dict[str, DataFrame], run_id: int) -> DataFrame:
     """Ingest-log rows for chosen files: feed, delivery day, key, source time,
     publish time, run id and the count of valid raw rows."""
     counts = None
-    for feed, raw in raws.items():
-        c = (
-            with_checks(raw.join(chosen.where(F.col("feed") == feed).select("file_key"), "file_key", "left_semi"), feed)
-            .where(F.col("_reason").isNull())
-            .groupBy("file_key")
-            .agg(F.count("*").alias("row_count"))
+    for feed, raw in rows.items():
+        c = with_checks(raw, feed).where(F.col("_reason").isNull()).groupBy("file_key").agg(
+            F.count("*").alias("row_count")
         )
         counts = c if counts is None else counts.unionByName(c)
     return chosen.join(counts, "file_key", "left").select(
@@ -68,6 +63,16 @@ def ingest_entries(chosen: DataFrame, raws: dict[str, DataFrame], run_id: int) -
     )
 
 
+def land_feeds(raws: dict[str, DataFrame], state_root: str) -> dict[str, DataFrame]:
+    """Land each feed's raw rows partitioned by file date (once per ingest)."""
+    landed = {}
+    for feed, raw in raws.items():
+        path = f"{state_root}/landed/{feed}"
+        land_raw(raw, path)
+        landed[feed] = read_landed(raw.sparkSession, path)
+    return landed
+
+
 def ingest_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -76,7 +81,11 @@ def ingest_batch(
     published_root: str,
     state_root: str,
 ) -> None:
-    """Process one micro-batch of newly listed files (see module docstring)."""
+    """Process one micro-batch of newly listed files (see module docstring).
+
+    `raws` are the feeds' raw rows landed by `land_feeds`; the chosen files'
+    rows are read once per batch and kept as the batch's own table.
+    """
     seen_path = f"{state_root}/seen"
     batch.select("file_key", "size_bytes", "modified_at").withColumn("epoch", F.lit(epoch)).write.mode(
         "overwrite"
@@ -89,10 +98,14 @@ def ingest_batch(
     chosen_path = f"{state_root}/chosen/epoch={epoch}"
     chosen.write.mode("overwrite").parquet(chosen_path)
     chosen = spark.read.parquet(chosen_path)
-    new = new_series_rows(chosen, raws)
-    merged = publish(spark, new, published_root)
+    rows = {}
+    for feed, landed in raws.items():
+        path = f"{state_root}/rows/epoch={epoch}/{feed}"
+        rows_of_files(landed, chosen.where(F.col("feed") == feed)).write.mode("overwrite").parquet(path)
+        rows[feed] = spark.read.parquet(path)
+    merged = publish(spark, new_series_rows(rows), published_root)
     merged.select("output_key").distinct().write.mode("overwrite").parquet(f"{state_root}/touched/epoch={epoch}")
-    ingest_entries(chosen, raws, epoch).write.mode("overwrite").parquet(f"{state_root}/ingest_log/epoch={epoch}")
+    ingest_entries(chosen, rows, epoch).write.mode("overwrite").parquet(f"{state_root}/ingest_log/epoch={epoch}")
 
 
 def listing_drops(spark: SparkSession, arrivals_path: str, files_per_batch: int = 1) -> DataFrame:
@@ -115,7 +128,8 @@ def start_ingest(
     and stops.
 
     The stream can be `lmpflow.sources.listing.listing_stream` over the report
-    bucket itself, or `listing_drops` over exported listing files.
+    bucket itself, or `listing_drops` over exported listing files. `raws` are
+    the feeds' raw rows as landed by `land_feeds`.
     `after_batch(epoch)` is called after a batch's work, before its commit.
     """
 
