@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from lmpflow.functions.clock import report_date
 from lmpflow.functions.keys import delivery_day, feed_of
-from lmpflow.operators.choice import chosen_files, rows_of_chosen
 from lmpflow.operators.feeds import dam_hourly, rtm_hourly
-from lmpflow.operators.validate import NODE_COLUMN, quarantine
+from lmpflow.operators.validate import NODE_COLUMN
 from lmpflow.plans.feeds import dam_daily, rtm_chosen_hourly
 from lmpflow.schemas import MARKET_TZ
 from lmpflow.session import work_dir
@@ -113,6 +112,18 @@ def system_hourly_median(rtm: DataFrame) -> DataFrame:
     )
 
 
+def node_price_volatility(rtm: DataFrame) -> DataFrame:
+    """Per node and day of the hourly real-time prices: hours, lowest,
+    highest, range and sample standard deviation (null for a single hour)."""
+    return rtm.groupBy("node", F.to_date("date").alias("day")).agg(
+        F.count("*").alias("hours"),
+        F.min("rtm").alias("min_price"),
+        F.max("rtm").alias("max_price"),
+        (F.max("rtm") - F.min("rtm")).alias("price_range"),
+        F.stddev_samp("rtm").alias("stddev"),
+    )
+
+
 def dam_rtm_spread(daily: DataFrame, rtm: DataFrame) -> DataFrame:
     """Real-time minus day-ahead price per node and hour priced in both."""
     dam = daily.groupBy("node", "date", "repeated_hour_flag").agg(F.avg("dam").alias("dam"))
@@ -313,6 +324,10 @@ def run_system_hourly_median(spark: SparkSession, root: str) -> DataFrame:
     return system_hourly_median(_rtm(spark, root))
 
 
+def run_node_price_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return node_price_volatility(_rtm(spark, root))
+
+
 def run_dam_rtm_spread(spark: SparkSession, root: str) -> DataFrame:
     return dam_rtm_spread(_daily(spark, root), _rtm(spark, root))
 

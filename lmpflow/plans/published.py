@@ -10,6 +10,7 @@ from lmpflow.functions.keys import key_part, output_key
 from lmpflow.operators.feeds import dam_hourly, rtm_hourly
 from lmpflow.operators.merge import resort_series
 from lmpflow.plans.feeds import dam_daily
+from lmpflow.schemas import AS_CURVES, AS_HUBS
 from lmpflow.sources.tables import raw_table, read_table
 
 
@@ -104,6 +105,34 @@ def price_revisions(daily: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
+def hub_copies_consistency(published: DataFrame) -> DataFrame:
+    """Published ancillary-service rows that not all five hubs hold.
+
+    Every AS curve is published as identical copies for the five hubs; a row
+    (curve, month, date, flag, price) held by fewer hubs means a copy was
+    missed or diverged. Returns curve, year, month, date, repeated_hour_flag,
+    price, hubs (how many hold it) and missing_hubs (sorted).
+    """
+    rows = published.select(
+        key_part("output_key", 2).alias("curve"),
+        key_part("output_key", 4).alias("hub"),
+        F.year("date").alias("year"),
+        F.month("date").alias("month"),
+        "date",
+        "repeated_hour_flag",
+        "price",
+    ).where(F.col("curve").isin(*AS_CURVES) & F.col("hub").isin(*AS_HUBS))
+    held = rows.groupBy("curve", "year", "month", "date", "repeated_hour_flag", "price").agg(
+        F.array_sort(F.collect_set("hub")).alias("_held")
+    )
+    all_hubs = F.array(*[F.lit(h) for h in sorted(AS_HUBS)])
+    return held.where(F.size("_held") < len(AS_HUBS)).select(
+        "curve", "year", "month", "date", "repeated_hour_flag", "price",
+        F.size("_held").cast("long").alias("hubs"),
+        F.array_except(all_hubs, "_held").alias("missing_hubs"),
+    )
+
+
 # Jobs over a folder of tables -------------------------------------------------
 
 
@@ -128,6 +157,10 @@ def run_published_drift(spark: SparkSession, root: str) -> DataFrame:
     return published_drift(daily, read_table(spark, root, "published_rows"))
 
 
+def run_hub_copies_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return hub_copies_consistency(read_table(spark, root, "published_rows"))
+
+
 def run_price_revisions(spark: SparkSession, root: str) -> DataFrame:
     daily = dam_daily(read_table(spark, root, "report_files"), raw_table(spark, root, "dam"))
     return price_revisions(daily, read_table(spark, root, "published_rows"))

@@ -46,13 +46,6 @@ HISTORY_START = "2022-01-01"
 # Default market time zone for wall-clock report times.
 MARKET_TZ = "America/Chicago"
 
-# Column order of each published file's header, by curve.
-def published_header(curve: str) -> list[str]:
-    if curve == "rtm":
-        return ["repeated_hour_flag", "rtm", "date"]
-    return ["date", curve, "repeated_hour_flag"]
-
-
 DAM_REPORT_COLUMNS = ["DeliveryDate", "HourEnding", "SettlementPoint", "SettlementPointPrice", "DSTFlag"]
 AS_REPORT_COLUMNS = ["DeliveryDate", "HourEnding", "AncillaryType", "MCPC", "DSTFlag"]
 RTM_REPORT_COLUMNS = [
@@ -124,28 +117,7 @@ PRICES = T.StructType(
     ]
 )
 
-# Provenance of ingested report files.
-INGEST_LOG = T.StructType(
-    [
-        T.StructField("file_key", T.StringType()),
-        T.StructField("feed", T.StringType()),
-        T.StructField("run_id", T.LongType()),
-        T.StructField("published_at", T.TimestampType()),
-    ]
-)
-
-INGEST_LOG_ENTRY = T.StructType(
-    [
-        T.StructField("feed", T.StringType()),
-        T.StructField("delivery_day", T.DateType()),
-        T.StructField("file_key", T.StringType()),
-        T.StructField("source_modified_at", T.TimestampType()),
-        T.StructField("published_at", T.TimestampType()),
-        T.StructField("run_id", T.LongType()),
-        T.StructField("row_count", T.LongType()),
-    ]
-)
-
+# One row of a report listing.
 LISTING = T.StructType(
     [
         T.StructField("file_key", T.StringType()),

@@ -10,7 +10,6 @@ days it touches instead of the whole history.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lmpflow.functions.keys import file_date
 

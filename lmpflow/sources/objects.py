@@ -15,7 +15,6 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -125,7 +124,3 @@ def map_objects(
 def keys_frame(spark, keys: list[str]) -> DataFrame:
     """A one-column key table from a list of keys (empty list: empty table)."""
     return spark.createDataFrame([(k,) for k in keys], "file_key string")
-
-
-def with_key(df: DataFrame) -> DataFrame:
-    return df.select(F.col("file_key").cast("string"))

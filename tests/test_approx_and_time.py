@@ -4,7 +4,6 @@ local market hours around both clock changes."""
 from __future__ import annotations
 
 import datetime as dt
-import math
 from collections import defaultdict
 
 from pyspark.sql import functions as F

@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from lmpflow.operators.choice import manifest
 from lmpflow.operators.feeds import as_hourly, dam_hourly, rtm_hourly
 from lmpflow.operators.merge import merge_series
