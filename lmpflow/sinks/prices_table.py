@@ -2,10 +2,11 @@
 market, year and month.
 
 Writes use dynamic partition overwrite, so only the partitions present in the
-new rows are replaced and every other month stays as it was. Rows are
-range-partitioned on the partition columns and node before writing: each
-task then writes a few files of a contiguous range, and a month that holds
-most of the rows is spread over many tasks instead of one.
+new rows are replaced and every other month stays as it was. Whole-row
+duplicates are removed first, with map-side combining, then the distinct rows
+are range-partitioned on the partition columns, node and hour: each task
+writes a few files of a contiguous range, and a month or node that holds most
+of the rows is spread over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -19,18 +20,13 @@ PARTITION_COLUMNS = ["curve", "iso", "year", "month"]
 
 def write_prices(prices: DataFrame, path: str, partitions: int | None = None) -> None:
     """Replace the touched (curve, iso, year, month) partitions at `path` with
-    the distinct rows of `prices`.
-
-    The range partitioning on (curve, iso, year, month, node) also clusters
-    equal rows together, so whole-row de-duplication runs inside each range
-    without a second shuffle.
-    """
+    the distinct rows of `prices`."""
     spark = prices.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         prices.select(*[f.name for f in PRICES.fields])
-        .repartitionByRange(n, *PARTITION_COLUMNS, "node")
         .dropDuplicates()
+        .repartitionByRange(n, *PARTITION_COLUMNS, "node", "date")
         .sortWithinPartitions(*PARTITION_COLUMNS, "node", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
