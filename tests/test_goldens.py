@@ -218,3 +218,37 @@ def test_keys(spark):
     by_key = {r.output_key: r for r in parsed}
     assert by_key[key].well_formed and by_key[key].month == 3 and by_key[key].node == "HB_NORTH "
     assert not by_key["junk/key.csv.gz"].well_formed
+
+
+def test_hub_copies_consistency(spark):
+    from lmpflow.plans.published import hub_copies_consistency
+    from lmpflow.schemas import AS_HUBS
+
+    def key(hub, curve="spin"):
+        return f"actuals/{curve}/ercot/{hub}/2022/{hub}_{curve}_202211.csv.gz"
+
+    rows = [(key(h), 1, T(2022, 11, 6, 0), 3.0, 0) for h in AS_HUBS]
+    rows += [(key(h), 2, T(2022, 11, 6, 1), 4.0, 0) for h in AS_HUBS if h != "ANCSVCS_HB_PAN"]
+    rows += [(key("ANCSVCS_HB_PAN"), 2, T(2022, 11, 6, 1), None, 0)]
+    rows += [("actuals/dam/ercot/N1/2022/N1_dam_202211.csv.gz", 1, T(2022, 11, 6, 1), 4.0, 0)]
+    cols = "output_key string, line_no int, date timestamp_ntz, price double, repeated_hour_flag int"
+    got = {
+        (r.curve, r.date, r.price, r.hubs, tuple(r.missing_hubs))
+        for r in hub_copies_consistency(spark.createDataFrame(rows, cols)).collect()
+    }
+    others = tuple(sorted(h for h in AS_HUBS if h != "ANCSVCS_HB_PAN"))
+    assert got == {
+        ("spin", T(2022, 11, 6, 1), 4.0, 4, ("ANCSVCS_HB_PAN",)),
+        ("spin", T(2022, 11, 6, 1), None, 1, others),
+    }
+
+
+def test_node_price_volatility(spark):
+    from lmpflow.plans.analytics import node_price_volatility
+
+    rows = [("N1", 0, 10.0, T(2022, 11, 6, 0)), ("N1", 0, 14.0, T(2022, 11, 6, 1)), ("N2", 0, 5.0, T(2022, 11, 6, 3))]
+    rtm = spark.createDataFrame(rows, "node string, repeated_hour_flag int, rtm double, date timestamp_ntz")
+    got = {r.node: r for r in node_price_volatility(rtm).collect()}
+    assert (got["N1"].hours, got["N1"].price_range) == (2, 4.0)
+    assert abs(got["N1"].stddev - 2.8284271247461903) < 1e-12
+    assert got["N2"].stddev is None and got["N2"].day == dt.date(2022, 11, 6)
