@@ -38,5 +38,6 @@ def connected_components(links: DataFrame, name: str = "components") -> DataFram
 
         mark = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "low"))).first()
         if mark == before:
-            return edges.select("node", F.col("low").alias("component"))
+            smallest = edges.select(F.col("low").alias("node"), "low").distinct()
+            return edges.union(smallest).select("node", F.col("low").alias("component"))
         before = mark

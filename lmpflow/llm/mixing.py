@@ -99,8 +99,9 @@ def mix_plan(sizes: DataFrame, **options) -> DataFrame:
         rows = stage(rows.join(inside, (rows["key"] == inside["_key"]) & (F.shiftright("number", shift) == inside["range"])).select("key", "size", "number"), "mix-range")
         left = open_edge.select("key", "left")
     found = reduce(DataFrame.union, limits)
-    everything = F.lit((1 << 63) - 1)
-    return stage(targets.join(found, "key", "left").withColumn("limit", F.coalesce("limit", everything)), "mix-plan")
+    # Without an edge the budget covers the whole source, or there is nothing to take.
+    whole = F.when(F.col("source_size") > 0, F.lit((1 << 63) - 1)).otherwise(0)
+    return stage(targets.join(found, "key", "left").withColumn("limit", F.coalesce("limit", whole)), "mix-plan")
 
 
 def _measured(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:

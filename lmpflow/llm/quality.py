@@ -22,8 +22,8 @@ from lmpflow.llm.words import pieces, utf8
 
 FEATURES = 1 << 20
 MAX_RATINGS = 16_000
-MIN_DOCUMENTS = 40
-KEEP_PROBABILITY = 0.5
+MIN_SHARE = 0.0025
+KEEP_PROBABILITY = 0.7
 
 _PREFIX_BYTES = 4
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
@@ -56,6 +56,11 @@ def features(text: bytes) -> np.ndarray:
     return np.concatenate([shape, np.unique(hashes.astype(np.int64)) + _SHAPES]).astype(np.int32)
 
 
+def feature_values(names: np.ndarray) -> np.ndarray:
+    """The lowest level of a share says nothing; the others weigh more than words."""
+    return np.where(names >= _SHAPES, _WORD_VALUE, np.where(names % (len(_LEVELS) + 1) == 0, 0.0, _SHAPE_VALUE))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
@@ -67,17 +72,17 @@ class GradeModel:
 
     def score(self, text: bytes) -> float:
         at = features(text)
-        return float(_SHAPE_VALUE * self.weights[at[:3]].sum() + _WORD_VALUE * self.weights[at[3:]].sum())
+        return float((feature_values(at) * self.weights[at]).sum())
 
     def at_least(self, scores: np.ndarray) -> np.ndarray:
         """For each score, the chance of grade 1 or better, of 2 or better, and so on."""
         return _sigmoid(scores[:, None] - self.thresholds)
 
 
-def fit(documents: list[np.ndarray], grades: np.ndarray, steps: int = 150, rate: float = 0.5, shrink: float = 1e-4) -> GradeModel:
+def fit(documents: list[np.ndarray], grades: np.ndarray, steps: int = 200, rate: float = 0.3, shrink: float = 3e-4) -> GradeModel:
     """Fit weights and thresholds by gradient steps on the likelihood.
 
-    Grades run from 0 without gaps. Words in fewer than `MIN_DOCUMENTS` of the
+    Grades run from 0 without gaps. Words in less than a `MIN_SHARE` of the
     documents keep weight 0. Without documents every grade but the top one has
     a chance near 0.
     """
@@ -87,11 +92,11 @@ def fit(documents: list[np.ndarray], grades: np.ndarray, steps: int = 150, rate:
         return model
     sizes = [len(d) for d in documents]
     column, row = np.concatenate(documents), np.repeat(np.arange(len(documents)), sizes)
-    common = np.bincount(column, minlength=FEATURES) >= MIN_DOCUMENTS
+    common = np.bincount(column, minlength=FEATURES) >= max(MIN_SHARE * len(documents), 3)
     used = common[column] | (column < _SHAPES)
     names, column = np.unique(column[used], return_inverse=True)
     row = row[used]
-    value = np.where(names < _SHAPES, _SHAPE_VALUE, _WORD_VALUE)
+    value = feature_values(names)
     weights, seen, seen_limits = np.zeros(len(names)), np.full(len(names), 1e-8), np.full(top, 1e-8)
     limits = model.thresholds
     for _ in range(steps):

@@ -97,6 +97,22 @@ def encode(text: Column, definition: str, bits: int, end_id: int = END_ID, drops
     return encoded(text)
 
 
+def _range_of(docs: DataFrame, parts: int) -> Column:
+    """The number of the id range that a row belongs to, ranges holding equally many rows.
+
+    The limits come from the ids alone. Leaving them to Spark's range partitioning
+    would encode every text twice, or store all ids once more.
+    """
+    shares = [i / parts for i in range(1, parts)]
+    limits = np.array(docs.agg(F.percentile_approx("id", shares, 20 * parts)).first()[0] or [] if shares else [], np.int64)
+
+    @F.arrow_udf("int")
+    def found(ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(limits, ids.fill_null(_NO_ID).to_numpy(zero_copy_only=False)), pa.int32())
+
+    return found(F.col("id"))
+
+
 _FILES = "part int, file string, documents long, ids long"
 
 
@@ -217,9 +233,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, id_col:
     bits = max(1, (max(Tokenizer.from_str(definition).get_vocab_size() - 1, end_id)).bit_length())
     store, root = filesystem(folder)
     store.create_dir(root, recursive=True)
-    packed = docs.select(F.col(id_col).cast("long").alias("id"), encode(F.col(text_col), definition, bits, end_id, drops_space).alias("packed"))
-    # Written first, for finding the ranges reads the rows once more.
-    ordered = stage(packed, "token-ids").repartitionByRange(shuffle_partitions(docs), "id").sortWithinPartitions("id")
+    parts = shuffle_partitions(docs)
+    named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    packed = named.select("id", _range_of(named, parts).alias("part"), encode(F.col("text"), definition, bits, end_id, drops_space).alias("packed"))
+    ordered = packed.repartitionById(parts, "part").sortWithinPartitions("id")
     return stage(ordered.mapInArrow(_write(folder, bits), _FILES), "token-files")
 
 
