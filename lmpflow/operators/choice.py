@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lmpflow.functions.keys import delivery_day, feed_of, file_date, is_readable
+from lmpflow.session import settled
 
 
 def manifest(listing: DataFrame, day_offset: int = 1) -> DataFrame:
@@ -22,7 +23,9 @@ def manifest(listing: DataFrame, day_offset: int = 1) -> DataFrame:
     `listing` needs file_key, size_bytes and modified_at. Keys without a valid
     date have a null delivery day and are never chosen.
     """
-    w = Window.partitionBy("feed", "delivery_day")
+    # Keys without a day are never chosen and need no common group.
+    undated = F.when(F.col("delivery_day").isNull(), F.col("file_key"))
+    w = Window.partitionBy("feed", "delivery_day", undated)
     return (
         listing.select(
             "file_key",
@@ -81,8 +84,8 @@ def chosen_files(
 def rows_of_chosen(raw: DataFrame, chosen: DataFrame) -> DataFrame:
     """Raw rows of the chosen files only, each with its file's delivery_day.
 
-    The chosen-file table has one row per feed and day, so its size is bounded
-    by the calendar; adaptive execution broadcasts it when its measured size is
-    under the broadcast threshold and falls back to a shuffle join above it.
+    The chosen files are written first, one row per feed and day, however long
+    the listing. The planner thus knows their size and broadcasts them if they
+    are under the threshold, without a shuffle of the raw rows.
     """
-    return raw.join(chosen.select("file_key", "delivery_day"), "file_key", "inner")
+    return raw.join(settled(chosen.select("file_key", "delivery_day"), "chosen-files"), "file_key", "inner")

@@ -85,11 +85,10 @@ def published_drift(daily: DataFrame, published: DataFrame) -> DataFrame:
     rep = daily.select(
         output_key("dam", "node").alias("output_key"), "date", F.col("dam").alias("price"), "repeated_hour_flag"
     ).join(pub.select("output_key").distinct(), "output_key", "left_semi").distinct()
-    return (
-        pub.subtract(rep).withColumn("side", F.lit("published_only"))
-        .unionByName(rep.subtract(pub).withColumn("side", F.lit("reports_only")))
-        .select("output_key", "date", "repeated_hour_flag", "price", "side")
-    )
+    both = pub.withColumn("side", F.lit("published_only")).unionByName(rep.withColumn("side", F.lit("reports_only")))
+    # Each side holds a row once, so a row seen once is on one side only.
+    once = both.groupBy(*cols).agg(F.count("*").alias("sides"), F.min("side").alias("side")).where("sides = 1")
+    return once.select("output_key", "date", "repeated_hour_flag", "price", "side")
 
 
 def price_revisions(daily: DataFrame, published: DataFrame) -> DataFrame:

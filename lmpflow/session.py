@@ -3,7 +3,7 @@
 Jobs never assume a machine-local folder: intermediate tables, streaming
 checkpoints and staged files go under the folder the cluster names in
 `spark.checkpoint.dir`. Only when that setting is absent (a laptop or a test)
-is a fresh folder made and registered.
+and Spark runs in one process is a fresh folder made and registered.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -44,6 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     folder = tempfile.mkdtemp(prefix="lmpflow-checkpoint-")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir() or folder
@@ -60,6 +62,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def settled(df: DataFrame, name: str) -> DataFrame:
+    """A small table written to the work folder and read back.
+
+    The planner then knows its size, and a join with it need not shuffle the
+    large side first to find out.
+    """
+    path = f"{work_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a `file:` scheme for Python file APIs."""
     return path[len("file:"):] if path.startswith("file:") else path

@@ -101,7 +101,7 @@ def listing_stream(spark: SparkSession, root: str, files_per_batch: int | None =
     prefix = root.rstrip("/") + "/"
     stream = reader.load(root)
     path = F.regexp_replace(F.col("path"), r"^file:(//)?", "")
-    key = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
+    key = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
     return stream.select(
         key.alias("file_key"), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at")
     )

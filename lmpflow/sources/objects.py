@@ -11,6 +11,7 @@ object-store URIs alike, so the same code runs on a laptop and on a cluster.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -29,6 +30,8 @@ def filesystem(root: str):
     if root.startswith("file:"):
         root = root[len("file:"):]
     if "://" in root:
+        # Spark's names for the object store that pyarrow calls s3.
+        root = re.sub(r"^s3[an]://", "s3://", root)
         return pafs.FileSystem.from_uri(root)
     return pafs.LocalFileSystem(), root
 

@@ -125,7 +125,7 @@ def decoder(schema: T.StructType, on_error: str = "reject", container: str = "sn
         except Exception as exc:
             if on_error == "fail":
                 raise ValueError(f"{key}: {exc}") from exc
-            yield _batch(key, None, schema, 0, f"{type(exc).__name__}: {exc}"[:500])
+            yield _batch(key, None, schema, 0, f"{type(exc).__name__}: {exc}")
             return
         line = 1
         for t in tables:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lmpflow.functions.clock import flag_code, hour_start, report_date
-from lmpflow.functions.prices import mean_from_parts, micro_units
+from lmpflow.functions.prices import mean_from_parts, mean_parts
 from lmpflow.operators.feeds import as_hourly, dam_hourly
 from lmpflow.operators.validate import key_fields_ok, quarantine, with_checks
 from lmpflow.schemas import AS_CURVES
@@ -48,7 +48,7 @@ def dam_stream_result(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def rtm_partial_sums(raw_stream: DataFrame) -> DataFrame:
-    """Running (micro-unit sum, count) of usable prices per node, flag and hour."""
+    """Running sums and counts of usable prices per node, flag and hour."""
     checked = with_checks(raw_stream, "rtm").where(key_fields_ok() & F.col("SettlementPointName").isNotNull())
     p = F.col("SettlementPointPrice")
     price = F.when(~F.isnan(p), p)
@@ -56,7 +56,7 @@ def rtm_partial_sums(raw_stream: DataFrame) -> DataFrame:
         F.col("SettlementPointName").alias("node"),
         flag_code("DSTFlag").alias("repeated_hour_flag"),
         hour_start(F.col("_day"), F.col("_hour")).alias("date"),
-    ).agg(F.sum(micro_units(price)).alias("price_sum"), F.count(price).alias("price_count"))
+    ).agg(*mean_parts(price))
 
 
 def start_rtm_stream(raw_stream: DataFrame, out_path: str, quarantine_path: str, checkpoint: str, trigger_once=True):
@@ -79,11 +79,12 @@ def start_rtm_stream(raw_stream: DataFrame, out_path: str, quarantine_path: str,
 def rtm_stream_result(spark: SparkSession, out_path: str) -> DataFrame:
     """Current hourly means: the latest version of every group."""
     versions = spark.read.parquet(out_path)
+    parts = ("price_micros", "price_sum", "price_size", "price_count")
     latest = versions.groupBy("node", "repeated_hour_flag", "date").agg(
-        F.max_by(F.struct("price_sum", "price_count"), "epoch").alias("v")
+        F.max_by(F.struct(*parts), "epoch").alias("v")
     )
     return latest.where(F.col("v.price_count") > 0).select(
-        "node", "repeated_hour_flag", mean_from_parts(F.col("v.price_sum"), F.col("v.price_count")).alias("rtm"), "date"
+        "node", "repeated_hour_flag", mean_from_parts(*(F.col(f"v.{part}") for part in parts)).alias("rtm"), "date"
     )
 
 
