@@ -23,7 +23,7 @@ from lmpflow.llm.words import pieces, utf8
 FEATURES = 1 << 20
 MAX_RATINGS = 16_000
 MIN_SHARE = 0.0025
-KEEP_PROBABILITY = 0.7
+KEEP_PROBABILITY = 0.5
 
 _PREFIX_BYTES = 4
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
@@ -99,19 +99,27 @@ def fit(documents: list[np.ndarray], grades: np.ndarray, steps: int = 200, rate:
     value = feature_values(names)
     weights, seen, seen_limits = np.zeros(len(names)), np.full(len(names), 1e-8), np.full(top, 1e-8)
     limits = model.thresholds
-    for _ in range(steps):
+    # Rare grades count more, by the root of their rarity, or few toxic texts are lost among good ones.
+    rarity = np.sqrt(len(grades) / np.bincount(grades))[grades]
+    rarity /= rarity.mean()
+    mean_weights, mean_limits = np.zeros(len(names)), np.zeros(top)
+    for step in range(steps):
         scores = np.bincount(row, (value * weights)[column], len(grades))
         edges = np.concatenate([[-np.inf], limits, [np.inf]])
         below, above = _sigmoid(edges[grades + 1] - scores), _sigmoid(edges[grades] - scores)
         chance = np.maximum(below - above, 1e-12)
-        slope_below, slope_above = below * (1 - below) / chance, above * (1 - above) / chance
+        slope_below, slope_above = rarity * below * (1 - below) / chance, rarity * above * (1 - above) / chance
         gradient = value * np.bincount(column, (slope_below - slope_above)[row], len(names)) / len(grades) + shrink * weights
         pull = np.bincount(grades, slope_above, top + 1)[1:] - np.bincount(grades, slope_below, top + 1)[:-1]
         seen += gradient**2
         seen_limits += (pull / len(grades)) ** 2
         weights -= rate * gradient / np.sqrt(seen)
         limits = np.sort(limits - rate * pull / len(grades) / np.sqrt(seen_limits))
-    model.weights[names], model.thresholds = weights, limits
+        # Late steps still swing about the best fit; their mean does not.
+        if 2 * step >= steps:
+            mean_weights += weights / (steps - (steps + 1) // 2)
+            mean_limits += limits / (steps - (steps + 1) // 2)
+    model.weights[names], model.thresholds = mean_weights, mean_limits
     return model
 
 
