@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,6 +32,7 @@ _MAGIC = b"IDBITS01"
 #: Bits per id, ids, documents, blocks; then the magic.
 _TRAILER = "<QQQQ8s"
 _CACHED_WORDS = 1_000_000
+_NEW_WORDS = 4_000
 _READ_IDS = 1 << 20
 #: Stands for a missing document id in a file.
 _NO_ID = -(1 << 63)
@@ -53,7 +54,8 @@ class _Encoder(dict):
 
     A tokenizer that drops white space never joins what it parts, so a text's
     ids are those of its words in a row. Words recur, and a look-up is far
-    cheaper than encoding again. A full dictionary starts anew.
+    cheaper than encoding again. New words are encoded many at a time, which
+    takes little more than half as long. A full dictionary starts anew.
     """
 
     def __init__(self, definition: str, bits: int):
@@ -61,17 +63,41 @@ class _Encoder(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = id_type(bits)
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        self[word] = found = self.whole(word)
-        return found
-
-    def whole(self, text: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, self.kind).tobytes()
-
-    def by_word(self, text: bytes) -> bytes:
-        return b"".join(b"".join(map(self.__getitem__, piece.split())) for piece in pieces(text))
+    def whole(self, texts: Iterable[bytes]) -> Iterator[bytes]:
+        for text in texts:
+            yield self._pack(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+
+    def by_word(self, texts: Iterable[bytes]) -> Iterator[bytes]:
+        waiting, unknown = [], set()
+        for text in texts:
+            waiting.append(text)
+            for piece in pieces(text):
+                unknown.update(word for word in set(piece.split()) if word not in self)
+            if len(unknown) >= _NEW_WORDS:
+                yield from self._known(waiting, unknown)
+                waiting, unknown = [], set()
+                if len(self) >= _CACHED_WORDS:
+                    self.clear()
+        yield from self._known(waiting, unknown)
+
+    def _known(self, texts: list[bytes], unknown: set[bytes]) -> Iterator[bytes]:
+        words = list(unknown)
+        for start in range(0, len(words), _NEW_WORDS):
+            self._learn(words[start:start + _NEW_WORDS])
+        for text in texts:
+            yield b"".join(b"".join(map(self.__getitem__, piece.split())) for piece in pieces(text))
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode words as one text and part its ids by where they start."""
+        found = self.tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False)
+        starts = np.cumsum([0] + [len(word.decode()) + 1 for word in words])
+        width = np.dtype(self.kind).itemsize
+        cuts = (width * np.searchsorted([start for start, _ in found.offsets], starts)).tolist()
+        ids = self._pack(found.ids)
+        self.update(zip(words, (ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)), strict=True))
+
+    def _pack(self, ids: list[int]) -> bytes:
+        return np.array(ids, self.kind).tobytes()
 
 
 def id_type(bits: int) -> str:
@@ -92,7 +118,7 @@ def encode(text: Column, definition: str, bits: int, end_id: int = END_ID, drops
     def encoded(texts: pa.Array) -> pa.Array:
         own = _encoder(definition, bits)
         ids_of = own.by_word if drops_space else own.whole
-        return pa.array([ids_of(text) + end for text in utf8(texts)], pa.binary())
+        return pa.array([ids + end for ids in ids_of(utf8(texts))], pa.binary())
 
     return encoded(text)
 
