@@ -10,6 +10,7 @@ days it touches instead of the whole history.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from lmpflow.functions.keys import file_date
 
@@ -19,8 +20,10 @@ def land_raw(raw: DataFrame, path: str) -> None:
     raw.withColumn("file_date", file_date("file_key")).write.mode("overwrite").partitionBy("file_date").parquet(path)
 
 
-def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_landed(spark: SparkSession, path: str, raw_schema: T.StructType) -> DataFrame:
+    """Landed rows; the schema is given because a feed may have no rows yet."""
+    schema = T.StructType([*raw_schema.fields, T.StructField("file_date", T.DateType())])
+    return spark.read.schema(schema).parquet(path)
 
 
 def rows_of_files(landed: DataFrame, chosen: DataFrame) -> DataFrame:

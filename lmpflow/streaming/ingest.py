@@ -7,6 +7,9 @@ Each micro-batch:
 2. finds the feeds and delivery days of its new files;
 3. chooses, among every file seen so far, the smallest key of each touched
    feed and day, and recomputes those days from the chosen files only;
+   A real-time file can hold late rows of another day, so an hour's mean is
+   taken over the chosen files of all batches so far, and replaces the mean
+   that an earlier batch took over fewer of them;
 4. merges the recomputed rows into the published monthly files of the
    touched keys (distinct rows, revisions kept) and records the keys;
 5. appends the chosen files with their valid row counts to the ingest log.
@@ -25,12 +28,14 @@ from pyspark.sql import functions as F
 
 from lmpflow.operators.choice import chosen_files, dated_files
 from lmpflow.operators.feeds import as_hourly, dam_hourly, rtm_hourly
-from lmpflow.operators.merge import PUBLISHED_COLUMNS, series_rows
+from lmpflow.operators.merge import PUBLISHED_COLUMNS, SERIES_COLUMNS, series_rows
 from lmpflow.operators.reshape import as_curves_long
 from lmpflow.operators.validate import with_checks
 from lmpflow.plans.publish import publish
 from lmpflow.schemas import LISTING
+from lmpflow.session import settled
 from lmpflow.sinks.landing import land_raw, read_landed, rows_of_files
+from lmpflow.sources.objects import path_exists
 from lmpflow.sources.published import scan_published_rows
 
 
@@ -69,10 +74,47 @@ def land_feeds(raws: dict[str, DataFrame], state_root: str) -> dict[str, DataFra
     for feed, raw in raws.items():
         path = f"{state_root}/landed/{feed}"
         land_raw(raw, path)
-        landed[feed] = read_landed(raw.sparkSession, path)
+        landed[feed] = read_landed(raw.sparkSession, path, raw.schema)
     return landed
 
 
+def earlier_rtm_rows(
+    spark: SparkSession, landed: DataFrame, new: DataFrame, chosen: DataFrame, epoch: int, state_root: str
+) -> DataFrame:
+    """Real-time rows that chosen files of earlier batches hold for the days of `new`.
+
+    The days found in each batch's files are recorded, so that only files that
+    share a day with the new ones are read again.
+    """
+    path = f"{state_root}/rtm_file_days"
+    found = with_checks(new, "rtm").where(F.col("_day").isNotNull()).select("file_key", "_day").distinct()
+    found.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+    held = spark.read.schema("file_key string, _day date, epoch int").parquet(path)
+    days = held.where(F.col("epoch") == epoch).select("_day").distinct()
+    files = held.where(F.col("epoch") < epoch).join(days, "_day", "left_semi").select("file_key").distinct()
+    rows = rows_of_files(landed, settled(chosen.join(files, "file_key", "left_semi"), "earlier-files"))
+    return with_checks(rows, "rtm").join(days, "_day", "left_semi").select(*new.columns)
+
+
+def without_partial_means(
+    spark: SparkSession, published: DataFrame, new: DataFrame, earlier: DataFrame, epoch: int, state_root: str
+) -> DataFrame:
+    """`published` less the means that earlier batches added and `new` replaces.
+
+    Rows that this ingest added are recorded before the batch publishes, and a
+    repeated batch keeps its first record. Prices published before the ingest
+    thus stay, as revisions do.
+    """
+    path = f"{state_root}/added"
+    rows = [F.col(c) for c in SERIES_COLUMNS]
+    if not path_exists(f"{path}/epoch={epoch}/_SUCCESS"):
+        new.select(*rows).subtract(published.select(*rows)).write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+    added = spark.read.schema(new.select(*rows).schema).parquet(path).select(*rows)
+    before = series_rows(rtm_hourly(earlier), "rtm", "node", "rtm").select(*rows)
+    stale = before.intersect(added).subtract(new.select(*rows))
+    return published.join(settled(stale, "partial-means"), SERIES_COLUMNS, "left_anti")
+
+
 def ingest_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -103,7 +145,13 @@ def ingest_batch(
         path = f"{state_root}/rows/epoch={epoch}/{feed}"
         rows_of_files(landed, chosen.where(F.col("feed") == feed)).write.mode("overwrite").parquet(path)
         rows[feed] = spark.read.parquet(path)
-    merged = publish(spark, new_series_rows(rows), published_root)
+    everything = chosen_files(seen, "rtm")
+    earlier = settled(earlier_rtm_rows(spark, raws["rtm"], rows["rtm"], everything, epoch, state_root), "earlier-rows")
+    others = earlier.join(chosen.select("file_key"), "file_key", "left_anti")
+    new = settled(new_series_rows({**rows, "rtm": rows["rtm"].unionByName(others)}), "new-series")
+    published = settled(scan_published_rows(new.select("output_key").distinct(), published_root), "published-before")
+    existing = without_partial_means(spark, published, new, earlier, epoch, state_root)
+    merged = publish(spark, new, published_root, existing=existing)
     merged.select("output_key").distinct().write.mode("overwrite").parquet(f"{state_root}/touched/epoch={epoch}")
     ingest_entries(chosen, rows, epoch).write.mode("overwrite").parquet(f"{state_root}/ingest_log/epoch={epoch}")
 
