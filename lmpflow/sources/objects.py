@@ -82,18 +82,14 @@ def scan_binary(keys: DataFrame, root: str, partitions: int | None = None) -> Da
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = filesystem(root)
         for batch in batches:
-            out_keys, lengths, contents = [], [], []
             for key in batch.column("file_key").to_pylist():
                 data = read_object(fs, join_key(base, key))
-                if data is None:
-                    continue
-                out_keys.append(key)
-                lengths.append(len(data))
-                contents.append(data)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out_keys, pa.string()), pa.array(lengths, pa.int64()), pa.array(contents, pa.binary())],
-                names=["file_key", "length", "content"],
-            )
+                if data is not None:
+                    # One object at a time, so that a task never holds a whole batch of them.
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([key], pa.string()), pa.array([len(data)], pa.int64()), pa.array([data], pa.binary())],
+                        names=["file_key", "length", "content"],
+                    )
 
     return spread(keys.select("file_key").distinct(), partitions).mapInArrow(read, BINARY_SCHEMA)
 
