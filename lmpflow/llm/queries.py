@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lmpflow.llm import chat_format, curve_neighbors, decontaminate, mixing, quality, sharding, simhash_dedup, substring_dedup, token_files, warc
+from lmpflow.llm import (
+    byte_pairs, chat_format, collocations, curve_neighbors, decontaminate, mixing, quality, sharding, simhash_dedup, substring_dedup, token_alignment, token_files, warc,
+)
 from lmpflow.session import work_dir
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 QUERY_STEP = 20
 
 
@@ -28,8 +31,8 @@ def quality_model(docs: DataFrame, folder: str) -> quality.GradeModel:
     return quality.fit_on_ratings(docs, ratings)
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,3 +107,24 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "found.n_words", "found.n_hit", F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"),
     )
+
+
+def phrase_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The highest-scoring fixed phrases of each language."""
+    return collocations.collocations(table(spark, folder, "documents")).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the tokens of two tokenizers match in every document."""
+    return token_alignment.align_tokenizers(table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))[0]
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents, decode the ids again, and digest both."""
+    with open(tokenizer_file(BYTE_TOKENIZER), encoding="utf-8") as source:
+        definition = source.read()
+    coded = table(spark, folder, "documents").select("doc_id", byte_pairs.encode_texts(F.col("text"), definition).alias("ids"))
+    decoded = byte_pairs.decode_texts(F.col("ids"), definition)
+    return coded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decoded.cast("binary"), 256).alias("decoded_sha256")
+    )
