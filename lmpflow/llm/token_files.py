@@ -9,6 +9,7 @@ without those before it.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
@@ -33,6 +34,9 @@ _MAGIC = b"IDBITS01"
 _TRAILER = "<QQQQ8s"
 _CACHED_WORDS = 1_000_000
 _NEW_WORDS = 4_000
+#: Longer runs of words take the tokenizers library more time a word.
+_WORDS_AT_ONCE = 200
+_MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 _READ_IDS = 1 << 20
 #: Stands for a missing document id in a file.
 _NO_ID = -(1 << 63)
@@ -55,37 +59,65 @@ class _Encoder(dict):
     A tokenizer that drops white space never joins what it parts, so a text's
     ids are those of its words in a row. Words recur, and a look-up is far
     cheaper than encoding again. New words are encoded many at a time, which
-    takes little more than half as long. A full dictionary starts anew.
+    takes little more than half as long, and without their capitals and closing
+    marks where those make no difference. A full dictionary starts anew.
     """
 
     def __init__(self, definition: str, bits: int):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = id_type(bits)
+        special = [re.escape(token.content.encode()) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.has_special = re.compile(b"|".join(special)).search if special else lambda word: None
+        normal, parts = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.ignores_case = normal is not None and normal.normalize_str("A") == "a"
+        self.parts_marks = parts is not None and len(parts.pre_tokenize_str("a.")) == 2
 
     def whole(self, texts: Iterable[bytes]) -> Iterator[bytes]:
         for text in texts:
             yield self._pack(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
     def by_word(self, texts: Iterable[bytes]) -> Iterator[bytes]:
-        waiting, unknown = [], set()
+        waiting: list[list] = []
+        gaps: list[tuple[list, int, bytes]] = []
         for text in texts:
-            waiting.append(text)
+            waiting.append([])
             for piece in pieces(text):
-                unknown.update(word for word in set(piece.split()) if word not in self)
-            if len(unknown) >= _NEW_WORDS:
-                yield from self._known(waiting, unknown)
-                waiting, unknown = [], set()
-                if len(self) >= _CACHED_WORDS:
-                    self.clear()
-        yield from self._known(waiting, unknown)
-
-    def _known(self, texts: list[bytes], unknown: set[bytes]) -> Iterator[bytes]:
-        words = list(unknown)
-        for start in range(0, len(words), _NEW_WORDS):
-            self._learn(words[start:start + _NEW_WORDS])
+                words = piece.split()
+                found = list(map(self.get, words))
+                waiting[-1].append(found)
+                if None in found:
+                    gaps += [(found, at, words[at]) for at, ids in enumerate(found) if ids is None]
+            if len(gaps) >= _NEW_WORDS:
+                yield from self._filled(waiting, gaps)
+                waiting, gaps = [], []
+        yield from self._filled(waiting, gaps)
+
+    def _filled(self, texts: list[list], gaps: list[tuple[list, int, bytes]]) -> Iterator[bytes]:
+        """Encode the words that were new and put their ids in the gaps they left."""
+        parted = {word: self._plain_parts(word) for _, _, word in gaps}
+        words = list({part for parts in parted.values() for part in parts if part not in self})
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            self._learn(words[start:start + _WORDS_AT_ONCE])
+        for word, parts in parted.items():
+            self[word] = b"".join(map(self.__getitem__, parts))
+        for found, at, word in gaps:
+            found[at] = self[word]
         for text in texts:
-            yield b"".join(b"".join(map(self.__getitem__, piece.split())) for piece in pieces(text))
+            yield b"".join(map(b"".join, text))
+        if len(self) >= _CACHED_WORDS:
+            self.clear()
+
+    def _plain_parts(self, word: bytes) -> list[bytes]:
+        """A word in lower case and its closing marks, if they are encoded apart."""
+        bare = word.rstrip(_MARKS) if self.parts_marks else word
+        marks = word[len(bare):]
+        # Only a letter or number is sure to be parted from the marks after it.
+        if marks and (self.has_special(word) or not bare or not bare.decode()[-1].lower()[-1].isalnum()):
+            return [word]
+        if self.ignores_case and bare.isascii() and not self.has_special(bare):
+            bare = bare.lower()
+        return [bare, marks] if marks else [bare]
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode words as one text and part its ids by where they start."""
