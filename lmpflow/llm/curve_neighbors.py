@@ -5,20 +5,24 @@ Hilbert curve, several times with other projections. Neighbours tend to be near
 each other in some of these orders. A query is compared, on the original
 vectors, with everything within a reach of its places. The reach is measured:
 for a few queries the true neighbours are found in full, and it is set so that
-the wanted share of them would have been met.
+the wanted share of them would have been met. That also tells how many curves
+compare the fewest rows: vectors in clusters gain from several, while for those
+without structure one long stretch of a single curve is cheaper.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lmpflow.llm.ordered import with_running_total
-from lmpflow.llm.staging import stage
+from lmpflow.llm.staging import shuffle_partitions, stage
 
 NEIGHBOURS = 20
 CURVES = 4
@@ -26,8 +30,8 @@ WANTED_RECALL = 0.95
 SAMPLE_QUERIES = 32
 
 _DIMENSIONS, _BITS = 3, 20
-_BLOCK = 1 << 14
-_TILE = 1 << 13
+#: Places of a curve that are searched together.
+_BLOCK, _LEAST_BLOCK = 1 << 14, 1 << 10
 _SEED = 11
 
 
@@ -54,35 +58,42 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+def _by_size(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows and the matrix of the vectors of each length."""
+    sizes = pc.list_value_length(vectors).to_numpy()
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        own = vectors if len(rows) == len(vectors) else vectors.take(pa.array(rows))
+        yield rows, own.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(rows), size)
 
 
-def _places(curves: int, size: int, longest: float):
+def _turns(curve: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """How a curve turns and shifts vectors of some length."""
+    random = np.random.default_rng([_SEED, curve, size])
+    turn = np.linalg.qr(random.standard_normal((size + 1, min(_DIMENSIONS, size + 1))))[0]
+    return turn, random.uniform(0, 1, turn.shape[1])
+
+
+def _places(curves: int, longest: float):
     """Each vector's key on each curve.
 
     A further component lifts all vectors to one length, so that a large inner
     product means a small distance.
     """
-    random = np.random.default_rng(_SEED)
-    turns = [np.linalg.qr(random.standard_normal((size + 1, min(_DIMENSIONS, size + 1))))[0] for _ in range(curves)]
-    shifts = random.uniform(0, 1, (curves, _DIMENSIONS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            vectors = _matrix(batch.column("vector")) / longest
-            lift = np.sqrt(np.maximum(1 - (vectors**2).sum(1), 0))
-            lifted = np.column_stack([vectors, lift])
-            for curve, turn in enumerate(turns):
-                # Projections lie in [-1, 1] and shifts in [0, 1].
-                spot = (lifted @ turn + 1 + shifts[curve, :turn.shape[1]]) / 3
-                cells = np.clip(spot * (1 << _BITS), 0, (1 << _BITS) - 1)
-                yield pa.RecordBatch.from_pydict({
-                    "curve": pa.array(np.full(len(batch), curve), pa.int32()), "key": hilbert_keys(cells, _BITS),
-                    "id": batch.column("id"), "is_query": batch.column("is_query"),
-                })
+            for rows, vectors in _by_size(batch.column("vector")):
+                vectors = vectors / longest
+                lifted = np.column_stack([vectors, np.sqrt(np.maximum(1 - (vectors**2).sum(1), 0))])
+                for curve in range(curves):
+                    turn, shift = _turns(curve, vectors.shape[1])
+                    # Projections lie in [-1, 1] and shifts in [0, 1].
+                    cells = np.clip((lifted @ turn + 1 + shift) / 3 * (1 << _BITS), 0, (1 << _BITS) - 1)
+                    yield pa.RecordBatch.from_pydict({
+                        "curve": pa.array(np.full(len(rows), curve), pa.int32()), "size": pa.array(np.full(len(rows), vectors.shape[1]), pa.int32()),
+                        "key": hilbert_keys(cells, _BITS), "id": batch.column("id").take(pa.array(rows)),
+                    })
 
     return run
 
@@ -90,16 +101,18 @@ def _places(curves: int, size: int, longest: float):
 def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The `k` nearest of `vectors` for each query, as (query id, id, score) columns."""
     for start in range(0, len(queries), 256):
-        scores = queries[start:start + 256] @ vectors.T
-        own = query_ids[start:start + 256]
+        asked, own = queries[start:start + 256], query_ids[start:start + 256]
+        scores = asked @ vectors.T
         scores[own[:, None] == ids] = -np.inf
         least = np.partition(scores, -k, axis=1)[:, -k] if k < len(ids) else np.full(len(scores), -np.inf)
-        row, column = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
-        found = scores[row, column]
+        # A product of matrices rounds by their shape. It only chooses, with room
+        # for that; the scores themselves are summed the same way for every pair.
+        room = 1e-9 * np.abs(least, where=np.isfinite(least), out=np.zeros(len(least))) + 1e-12
+        row, column = np.nonzero((scores >= (least - room)[:, None]) & (scores > -np.inf))
+        found = (asked[row] * vectors[column]).sum(1)
         order = np.lexsort((ids[column], -found, row))
         row, column, found = row[order], column[order], found[order]
-        rank = np.arange(len(row)) - np.searchsorted(row, row)
-        keep = rank < k
+        keep = np.arange(len(row)) - np.searchsorted(row, row) < k
         yield own[row[keep]], ids[column[keep]], found[keep]
 
 
@@ -110,24 +123,40 @@ def _scores(found: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.RecordBatch:
 _FOUND = "query_id long, id long, score double"
 
 
-def _all_against(query_ids: np.ndarray, queries: np.ndarray, k: int):
+def _all_against(query_ids: np.ndarray, queries: list[np.ndarray], k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                yield from map(_scores, best(queries, query_ids, _matrix(batch.column("vector")), batch.column("id").to_numpy(), k))
+            for rows, vectors in _by_size(batch.column("vector")):
+                same = [i for i, query in enumerate(queries) if len(query) == vectors.shape[1]]
+                if same:
+                    yield from map(_scores, best(np.array([queries[i] for i in same]), query_ids[same], vectors, batch.column("id").to_numpy()[rows], k))
 
     return run
 
 
 def _search(k: int):
-    """Within one stretch of a curve: its vectors against the queries near it."""
+    """Block after block: its vectors come first, then the queries near it."""
 
-    def run(rows: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks()
-        asks = rows["asks"].to_numpy()
-        vectors, ids = _matrix(rows["vector"].combine_chunks()), rows["id"].to_numpy()
-        parts = [_scores(x) for x in best(vectors[asks], ids[asks], vectors[~asks], ids[~asks], k)] if not asks.all() else []
-        return pa.Table.from_batches(parts, pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())]))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        present, held = None, defaultdict(list)
+        for batch in batches:
+            marks = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("curve", "block", "asks")]).astype(np.int64)
+            cuts = np.flatnonzero(np.diff(marks, axis=1).any(0)) + 1
+            for start, stop in zip([0, *cuts], [*cuts, len(batch)], strict=True):
+                if start == stop:
+                    continue
+                *block, asks = marks[:, start].tolist()
+                if block != present:
+                    present, held = block, defaultdict(list)
+                part = batch.slice(start, stop - start)
+                ids = part.column("id").to_numpy()
+                for rows, vectors in _by_size(part.column("vector")):
+                    own = held[vectors.shape[1]]
+                    if not asks:
+                        own.append((ids[rows], vectors))
+                    elif own:
+                        own[:] = [tuple(map(np.concatenate, zip(*own, strict=True)))] if len(own) > 1 else own
+                        yield from map(_scores, best(vectors, ids[rows], own[0][1], own[0][0], k))
 
     return run
 
@@ -146,40 +175,55 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
     search is approximate: about `wanted_recall` of the true neighbours are
     found, measured on `SAMPLE_QUERIES` queries against all rows.
 
-    Vectors that are null, empty, zero, of another length than the longest, or
-    hold null or non-finite numbers take no part, nor do rows without an id. Ids
-    are whole numbers; rows that share one are never each other's neighbours.
-    Fewer candidates than `k` are all returned. No queries or an empty table
-    give no rows.
+    Vectors that are null, empty, zero, or hold null or non-finite numbers take no
+    part, nor do rows without an id. Vectors of different lengths are never
+    neighbours. Ids are whole numbers; rows that share one are never each other's
+    neighbours. Fewer candidates than `k` are all returned. No queries or an empty
+    table give no rows.
     """
     wide = F.transform(vector_col, lambda x: x.cast("double"))
     sound = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     given = vectors.select(F.col(id_col).cast("long").alias("id"), wide.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
     given = stage(given.where(F.col("id").isNotNull() & sound), "vectors")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    size, longest, asking = given.agg(F.max(F.size("vector")), F.max(length), F.count_if("is_query")).first()
-    given = given.where(F.size("vector") == (size or 0))
-
-    keyed = given.mapInArrow(_places(curves, size or 1, longest or 1.0), "curve int, key long, id long, is_query boolean").withColumn("one", F.lit(1))
-    places = stage(with_running_total(keyed, ["curve", "key", "id"], "one", "curve-order").select("curve", "row", "id", "is_query"), "curve-places")
-
-    # A fixed number of queries.
+    longest, rows = given.agg(F.max(length), F.count("*")).first()
+    parts = shuffle_partitions(given)
+    block = min(max(rows // parts + 1, _LEAST_BLOCK), _BLOCK)
+
+    keyed = given.mapInArrow(_places(curves, longest or 1.0), "curve int, size int, key long, id long").withColumn("one", F.lit(1))
+    # Rows count from the start of the first curve; each curve has all vectors.
+    order = with_running_total(keyed, ["curve", "size", "key", "id"], "one", "curve-order")
+    places = stage(order.select("curve", (F.col("row") - F.col("curve") * F.lit(rows)).alias("row"), "id"), "curve-places")
+    curves, reach = measured_reach(given, places, k, curves, wanted_recall, rows, block)
+
+    located = places.where(F.col("curve") < curves).join(given, "id")
+    near = F.sequence(F.floor(F.greatest(F.col("row") - reach, F.lit(0)) / block), F.floor(F.least(F.col("row") + reach, F.lit(max(rows - 1, 0))) / block))
+    asks = located.where("is_query").select("curve", F.explode(near).alias("block"), F.lit(True).alias("asks"), "id", "vector")
+    answers = located.select("curve", F.floor(F.col("row") / block).alias("block"), F.lit(False).alias("asks"), "id", "vector")
+    part = F.pmod(F.col("curve") * F.lit(rows // block + 1) + F.col("block"), F.lit(parts)).cast("int")
+    dealt = asks.union(answers).repartitionById(parts, part).sortWithinPartitions("curve", "block", "asks")
+    return _ranked(dealt.mapInArrow(_search(k), _FOUND), k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+
+
+def measured_reach(given: DataFrame, places: DataFrame, k: int, curves: int, wanted_recall: float, rows: int, block: int) -> tuple[int, int]:
+    """How many curves to search, and how many places to each side of a query.
+
+    For a fixed number of queries the true neighbours are found in full. With more
+    curves a neighbour is nearer on one of them, but each is searched anew; the
+    number that compares the fewest rows is taken.
+    """
     sample = given.where("is_query").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_QUERIES).select("id", "vector").collect()
-    reach = 0
-    if sample:
-        asked = np.array([row["id"] for row in sample]), np.array([row["vector"] for row in sample])
-        true = _ranked(given.mapInArrow(_all_against(*asked, k), _FOUND), k).select("query_id", "id")
-        here = places.select(F.col("id").alias("query_id"), "curve", F.col("row").alias("query_row")).where(F.col("query_id").isin(asked[0].tolist()))
-        apart = true.join(places.select("id", "curve", "row"), "id").join(F.broadcast(here), ["query_id", "curve"])
-        nearest = apart.groupBy("query_id", "id").agg(F.min(F.abs(F.col("row") - F.col("query_row"))).alias("apart"))
-        reach = int(nearest.agg(F.percentile("apart", wanted_recall)).first()[0] or 0) + 1
-
-    # No stretch of a curve is asked by more queries than have places within reach.
-    tiles = min(asking, 2 * reach + 2 * _BLOCK) // _TILE + 1
-    located = places.join(given.select("id", "vector"), "id")
-    near = F.sequence(F.floor(F.greatest(F.col("row") - reach, F.lit(0)) / _BLOCK), F.floor((F.col("row") + reach) / _BLOCK))
-    asks = located.where("is_query").select("curve", F.explode(near).alias("block"), F.pmod(F.xxhash64("id"), F.lit(tiles)).alias("tile"), "id", "vector", F.lit(True).alias("asks"))
-    every_tile = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)).cast("array<long>"))
-    answers = located.select("curve", F.floor(F.col("row") / _BLOCK).alias("block"), every_tile.alias("tile"), "id", "vector", F.lit(False).alias("asks"))
-    found = asks.union(answers).groupBy("curve", "block", "tile").applyInArrow(_search(k), _FOUND)
-    return _ranked(found, k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+    if not sample:
+        return 1, 0
+    asked = np.array([row["id"] for row in sample])
+    true = _ranked(given.mapInArrow(_all_against(asked, [np.array(row["vector"]) for row in sample], k), _FOUND), k).select("query_id", "id")
+    here = places.where(F.col("id").isin(asked.tolist())).select(F.col("id").alias("query_id"), "curve", F.col("row").alias("query_row"))
+    apart = true.join(places.select("id", "curve", "row"), "id").join(F.broadcast(here), ["query_id", "curve"])
+    # At most `k` neighbours of each sampled query on each curve.
+    found = apart.groupBy("query_id", "id", "curve").agg(F.min(F.abs(F.col("row") - F.col("query_row"))).alias("apart")).toArrow().sort_by([("query_id", "ascending"), ("id", "ascending"), ("curve", "ascending")])
+    if not len(found):
+        return 1, 0
+    nearest = np.minimum.accumulate(found["apart"].to_numpy().reshape(-1, curves), axis=1)
+    reaches = np.quantile(nearest, wanted_recall, axis=0, method="higher").astype(np.int64)
+    compared = [(count * min(2 * int(reach) + block, rows), count, int(reach)) for count, reach in enumerate(reaches, 1)]
+    return min(compared)[1:]

@@ -143,5 +143,8 @@ def benchmark_passages(text: Column, benchmark: DataFrame, item_col: str = "item
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """`docs` without the documents that hold a benchmark passage; all columns stay."""
+    """`docs` without the documents that hold a benchmark passage; all columns stay.
+
+    Null and empty texts stay, as do repeated rows. An empty benchmark drops nothing.
+    """
     return docs.where(benchmark_passages(docs[text_col], benchmark, **options)["n_hit"] == 0)

@@ -133,8 +133,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
-    """The rows of `docs` that the mix takes, each as often as it is taken."""
-    plan = mix_plan(_measured(docs, id_col, text_col, source_col), **options).select(F.col("key").alias("_key"), F.col("copies").alias("_full"), F.col("limit").alias("_limit"))
-    joined = docs.join(plan, _source_key(docs[source_col]) == plan["_key"])
-    times = F.col("_full") + (_number(docs[id_col]) < F.col("_limit")).cast("long")
-    return joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select(*(docs[c] for c in docs.columns))
+    """The rows of `docs` that the mix takes, each as often as it is taken.
+
+    Null sources, null texts, rows that share an id and empty tables are treated
+    as by `mix_sources`. All columns stay, whatever their names.
+    """
+    plan = mix_plan(_measured(docs, id_col, text_col, source_col), **options)
+    joined = docs.join(plan, _source_key(docs[source_col]) == plan["key"])
+    times = plan["copies"] + (_number(docs[id_col]) < plan["limit"]).cast("long")
+    return joined.select(*(docs[c] for c in docs.columns), F.explode(F.array_repeat(F.lit(0), times.cast("int"))).alias("copy of a row")).drop("copy of a row")

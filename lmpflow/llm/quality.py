@@ -137,7 +137,8 @@ def fit_on_ratings(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id",
         return pa.array([features(text) for text in utf8(texts)], pa.list_(pa.int32()))
 
     # At most `max_ratings` rows of two numbers: small enough to send to every task.
-    rated = docs.join(F.broadcast(sample), docs[id_col] == sample["rated"]).select("rated", "grade", found(docs[text_col]).alias("found"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rated = texts.join(F.broadcast(sample), F.col("id") == F.col("rated")).select("rated", "grade", found("text").alias("found"))
     table = rated.toArrow().sort_by([("rated", "ascending"), ("grade", "ascending")])
     rows = [chunk.values.to_numpy() for chunk in table["found"]]
     return fit(rows, table["grade"].to_numpy().astype(np.int64))

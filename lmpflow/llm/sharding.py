@@ -42,8 +42,10 @@ def balanced_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def write_shards(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", shards: int = SHARDS) -> None:
     """Write `docs`, all columns, as Parquet with a folder `shard=N` for each shard.
 
-    Ids must be unique here, for each document is matched with its shard by id.
+    Ids must be unique here, for each document is matched with its shard by id. A
+    column `shard` of `docs` is replaced. Null texts are kept as they are, and an
+    empty table gives an empty folder.
     """
-    plan = balanced_shards(docs, id_col, text_col, shards).select(F.col(id_col).alias("_id"), "shard")
+    plan = balanced_shards(docs, id_col, text_col, shards)
     own = [docs[c] for c in docs.columns if c.lower() != "shard"]
-    docs.join(plan, docs[id_col].eqNullSafe(plan["_id"])).select(*own, "shard").write.partitionBy("shard").parquet(path)
+    docs.join(plan, docs[id_col].eqNullSafe(plan[id_col])).select(*own, plan["shard"]).write.partitionBy("shard").parquet(path)

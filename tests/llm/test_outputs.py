@@ -85,22 +85,45 @@ def test_hilbert_neighbours_touch():
     assert (np.abs(np.diff(side[np.argsort(keys)], axis=0)).sum(1) == 1).all()
 
 
-def test_neighbours_against_brute_force(spark):
+@pytest.mark.parametrize("block", [1 << 14, 64])
+def test_neighbours_against_brute_force(spark, block, monkeypatch):
+    monkeypatch.setattr(curve_neighbors, "_BLOCK", block)
+    monkeypatch.setattr(curve_neighbors, "_LEAST_BLOCK", block)
     random.seed(6)
     vectors = {i: [random.gauss(0, 1) * (1 + i % 3) for _ in range(12)] for i in range(700)}
     vectors |= {700 + i: vectors[5] for i in range(30)}
-    odd = [(9001, None), (9002, []), (9003, [0.0] * 12), (9004, [float("nan")] * 12), (9005, [None] * 12), (9006, [1.0]), (None, [1.0] * 12)]
+    # One vector of another length, longer than all others, and a group of shorter ones.
+    vectors |= {800: [1.0] * 13} | {810 + i: [random.gauss(0, 1) for _ in range(5)] for i in range(30)}
+    odd = [(9001, None), (9002, []), (9003, [0.0] * 12), (9004, [float("nan")] * 12), (9005, [None] * 12), (None, [1.0] * 12)]
     table = spark.createDataFrame([*vectors.items(), *odd], "vec_id long, embedding array<double>")
     found = {}
     for r in curve_neighbors.nearest_neighbours(table, F.col("vec_id") % 10 == 0, k=8).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append((r.vec_id, r.score))
-    hits = 0
-    assert set(found) == {i for i in vectors if i % 10 == 0}
+    hits = wanted = 0
+    assert set(found) == {i for i in vectors if i % 10 == 0} - {800}
     for query, near in found.items():
-        scores = {i: float(np.dot(v, vectors[query])) for i, v in vectors.items() if i != query}
-        assert len(near) == 8 and all(score == pytest.approx(scores[i]) for i, score in near)
-        hits += sum(score >= sorted(scores.values())[-8] - 1e-9 for _, score in near)
-    assert hits / (8 * len(found)) >= 0.9
+        scores = {i: float((np.array(v) * vectors[query]).sum()) for i, v in vectors.items() if i != query and len(v) == len(vectors[query])}
+        assert near == sorted(((i, scores[i]) for i, _ in near), key=lambda x: (-x[1], x[0]))
+        assert len(near) == 8
+        wanted += 8
+        hits += sum(score >= sorted(scores.values())[-8] for _, score in near)
+    assert hits / wanted >= 0.9
+
+
+def test_clustered_vectors_need_a_short_reach(spark, monkeypatch):
+    monkeypatch.setattr(curve_neighbors, "_LEAST_BLOCK", 32)
+    reaches = []
+    measured = curve_neighbors.measured_reach
+    monkeypatch.setattr(curve_neighbors, "measured_reach", lambda *a: reaches.append(measured(*a)) or reaches[-1])
+    random.seed(7)
+    centres = [[random.gauss(0, 1) for _ in range(8)] for _ in range(40)]
+    rows = [(i, [x / math.dist(c, [0] * 8) + random.gauss(0, 0.01) for x in c]) for i in range(2000) for c in [centres[i % 40]]]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    near = curve_neighbors.nearest_neighbours(table, F.col("vec_id") < 40, k=10).collect()
+    assert sum(r.vec_id % 40 == r.query_id % 40 for r in near) >= 0.9 * 400
+    # A random order would have to search nearly everything.
+    (curves, reach), = reaches
+    assert curves * 2 * reach < 1000
 
 
 def test_few_or_no_vectors(spark):
