@@ -20,11 +20,13 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lmpflow.llm.words import in_runs
+
 #: How byte-level tokenizers part a text into words before they merge bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_CACHED_PIECES = 1_000_000
-_CACHED_PAIRS = 4_000_000
+_CACHED_PIECES = 300_000
+_CACHED_PAIRS = 1_000_000
 #: No piece longer than this is kept; such pieces seldom recur.
 _KEPT_LENGTH = 64
 _NEVER = 1 << 62
@@ -133,7 +135,10 @@ class BytePairs:
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        texts = list(texts)
+        for run in in_runs(texts):
+            yield from self._encode_run(run)
+
+    def _encode_run(self, texts: list[str]) -> Iterator[bytes]:
         parted = [self._pieces(text, _at_spaces) for text in texts]
         fresh = set(chain.from_iterable(parted)).difference(self.pieces)
         # A word can reach across a space that comes after white space.

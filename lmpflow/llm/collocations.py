@@ -172,18 +172,22 @@ def phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", lon
     totals = level.groupBy("lang").agg(F.sum("count").alias("n"))
     found: list[DataFrame] = []
     for length in range(1, longest + 1):
-        entries = level.where("places is null")
-        merged = entries.groupBy(*keys).agg(F.sum("count").alias("a")).where(F.col("a") >= least_count)
+        entries = level.where("places is null").withColumn("entry", F.monotonically_increasing_id())
+        same = Window.partitionBy(*keys)
+        # Merged entries are named by the first of them, which stands for the phrase.
+        merged = entries.select("block", "item", "entry", "lang", "word", "left", "right", F.sum("count").over(same).alias("a"), F.min("entry").over(same).alias("id"))
+        merged = stage(merged.where(F.col("a") >= least_count), f"frequent-{length}")
+        named = merged.where("entry = id")
         if length == 1:
             none = F.array().cast("array<long>")
-            named = merged.select("*", F.col("word").alias("phrase"), none.alias("heads"), none.alias("tails"))
+            named = named.select("id", "lang", "word", "left", "right", "a", F.col("word").alias("phrase"), none.alias("heads"), none.alias("tails"))
         else:
             left = found[-1].select(F.col("id").alias("left"), "lang", F.col("phrase").alias("head"), F.concat("heads", F.array("a")).alias("heads"))
             right = found[-1].select(F.col("id").alias("right"), "word", F.concat(F.array("a"), "tails").alias("tails"))
-            named = merged.join(left, "left").join(right, "right").withColumn("phrase", F.concat_ws(" ", "head", "word")).drop("head")
-        found.append(stage(named.withColumn("id", F.monotonically_increasing_id()), f"phrases-{length}"))
+            named = named.select("id", "left", "right", "a").join(left, "left").join(right, "right").withColumn("phrase", F.concat_ws(" ", "head", "word")).drop("head")
+        found.append(stage(named, f"phrases-{length}"))
         if length < longest:
-            known = entries.join(found[-1].select(*keys, "id"), keys).select(F.col("block").alias("of"), "item", "id")
+            known = merged.select(F.col("block").alias("of"), "item", "id")
             blocks = level.where("places is not null").select("block", "places")
             level = stage(blocks.groupBy("block").cogroup(known.groupBy("of")).applyInArrow(_longer_entries, _ENTRIES), f"stripes-{length + 1}")
             keys = ["left", "right"]

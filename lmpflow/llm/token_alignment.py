@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 
 from lmpflow.llm.byte_pairs import byte_pairs
 from lmpflow.llm.staging import stage
+from lmpflow.llm.words import in_runs
 
 #: Links that a task holds at a time.
 _BLOCK_LINKS = 1 << 21
-_CACHED_UNITS = 500_000
+_CACHED_UNITS = 150_000
 _KEPT_LENGTH = 64
 #: A space that comes after anything but white space parts the words of both tokenizers.
 _BORDER = re.compile(r"(?<=\S) ")
@@ -148,23 +149,24 @@ def _align_texts(byte_level: str, piece_model: bytes):
             rows, links, copies, held, block = [], [], [], 0, block + 1
 
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            parted = [_BORDER.split(text) for text in texts]
-            long = own.learn(parted)
-            for text, units, key, times in zip(texts, parted, batch.column("key").to_pylist(), batch.column("copies").to_pylist(), strict=True):
-                found = [long[unit] if unit in long else own.units[unit] for unit in units]
-                if not text or None in found:
-                    rows.append((key, 0, 0, 0, 0, ""))
-                    links.append(np.empty(0, np.int64))
-                else:
-                    a, b, groups, told, linked = zip(*found, strict=True)
-                    pairs = np.frombuffer(b"".join(linked), np.int64)
-                    rows.append((key, sum(a), sum(b), sum(groups), len(pairs), hashlib.sha256(";".join(told).encode()).hexdigest()))
-                    links.append(pairs)
-                copies.append(times)
-                held += len(links[-1])
-                if held >= _BLOCK_LINKS:
-                    yield from flush()
+            others = iter(zip(batch.column("key").to_pylist(), batch.column("copies").to_pylist(), strict=True))
+            for texts in in_runs(batch.column("text").to_pylist()):
+                parted = [_BORDER.split(text) for text in texts]
+                long = own.learn(parted)
+                for units, (key, times) in zip(parted, others, strict=False):
+                    found = [long[unit] if unit in long else own.units[unit] for unit in units]
+                    if None in found:
+                        rows.append((key, 0, 0, 0, 0, ""))
+                        links.append(np.empty(0, np.int64))
+                    else:
+                        a, b, groups, told, linked = zip(*found, strict=True)
+                        pairs = np.frombuffer(b"".join(linked), np.int64)
+                        rows.append((key, sum(a), sum(b), sum(groups), len(pairs), hashlib.sha256(";".join(told).encode()).hexdigest()))
+                        links.append(pairs)
+                    copies.append(times)
+                    held += len(links[-1])
+                    if held >= _BLOCK_LINKS:
+                        yield from flush()
         yield from flush()
 
     return run

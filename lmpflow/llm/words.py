@@ -9,7 +9,7 @@ without a regular expression.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,19 @@ def pieces(data: bytes, size: int = _PIECE_BYTES) -> Iterator[bytes]:
         start = stop
 
 
+def in_runs(texts: Iterable[str], size: int = _PIECE_BYTES) -> Iterator[list[str]]:
+    """Texts in lists of about `size` characters, so that their words fit in memory together."""
+    run, held = [], 0
+    for text in texts:
+        run.append(text)
+        held += len(text)
+        if held >= size:
+            yield run
+            run, held = [], 0
+    if run:
+        yield run
+
+
 def hash_words(data: bytes) -> np.ndarray:
     """A 64-bit hash of each word of a text, in order."""
     digest = xxhash.xxh64_intdigest
