@@ -31,16 +31,15 @@ from lmpflow.sources.tables import raw_table, read_table
 def prices_rows(listing: DataFrame, dam_raw: DataFrame, as_raw: DataFrame, rtm_raw: DataFrame) -> DataFrame:
     """Every feed as rows of the canonical price table (the writer removes
     whole-row duplicates)."""
-    dam = dam_daily(listing, dam_raw).select(
-        F.lit("dam").alias("curve"), "node", "date", "repeated_hour_flag", F.col("dam").alias("price")
-    )
-    rtm = rtm_chosen_hourly(listing, rtm_raw).select(
-        F.lit("rtm").alias("curve"), "node", "date", "repeated_hour_flag", F.col("rtm").alias("price")
-    )
-    as_ = as_curves_long(as_daily(listing, as_raw)).select(
-        "curve", F.col("hub").alias("node"), "date", "repeated_hour_flag", "price"
-    )
-    rows = dam.unionByName(rtm).unionByName(as_)
+    return canonical_rows(dam_daily(listing, dam_raw), as_daily(listing, as_raw), rtm_chosen_hourly(listing, rtm_raw))
+
+
+def canonical_rows(dam: DataFrame, as_: DataFrame, rtm: DataFrame) -> DataFrame:
+    """The hourly rows of the three feeds under one set of columns."""
+    dam = dam.select(F.lit("dam").alias("curve"), "node", "date", "repeated_hour_flag", F.col("dam").alias("price"))
+    rtm = rtm.select(F.lit("rtm").alias("curve"), "node", "date", "repeated_hour_flag", F.col("rtm").alias("price"))
+    long = as_curves_long(as_).select("curve", F.col("hub").alias("node"), "date", "repeated_hour_flag", "price")
+    rows = dam.unionByName(rtm).unionByName(long)
     return rows.select(
         "curve",
         F.lit(ISO).alias("iso"),

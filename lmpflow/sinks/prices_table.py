@@ -38,4 +38,6 @@ def write_prices(prices: DataFrame, path: str, partitions: int | None = None) ->
 def read_prices(spark: SparkSession, path: str) -> DataFrame:
     """The price table with its declared types (partition values are never
     re-inferred, so a node or month like `007` keeps its text)."""
-    return spark.read.schema(PRICES).parquet(path).select(*[f.name for f in PRICES.fields])
+    rows = spark.read.schema(PRICES).parquet(path).select(*[f.name for f in PRICES.fields])
+    # A month that lost all its rows holds one without a node in their place.
+    return rows.where("node is not null")

@@ -28,7 +28,7 @@ def filesystem(root: str):
     from pyarrow import fs as pafs
 
     if root.startswith("file:"):
-        root = root[len("file:"):]
+        root = "/" + root[len("file:"):].lstrip("/")
     if "://" in root:
         # Spark's names for the object store that pyarrow calls s3.
         root = re.sub(r"^s3[an]://", "s3://", root)

@@ -4,7 +4,7 @@ Files are decoded in Spark tasks with `pyarrow.csv`, one object at a time.
 Columns are bound by header name, never by position, so files whose columns
 come in another order read correctly, and a file that lacks a declared column
 is an error (or a reject, when asked) rather than a silent swap of values.
-Empty fields and `NaN` read as null. Every data row keeps its source key and
+Empty fields and `NaN` read as null unless they are quoted text. Every data row keeps its source key and
 its 1-based data line.
 
 Each scan returns rows and, in `rejects`, one row per unreadable file with a
@@ -19,6 +19,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.csv as pacsv
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,14 +63,18 @@ def parse_csv(data: bytes, schema: T.StructType) -> pa.Table:
         column_types={f.name: _arrow_type(f.dataType) for f in schema.fields},
         null_values=NULL_TOKENS,
         strings_can_be_null=True,
-        quoted_strings_can_be_null=True,
+        quoted_strings_can_be_null=False,
         timestamp_parsers=["%Y-%m-%d %H:%M:%S", pacsv.ISO8601],
     )
     table = pacsv.read_csv(io.BytesIO(data), convert_options=opts)
     missing = [n for n in names if n not in table.column_names]
     if missing:
         raise MissingColumns("header lacks " + ", ".join(missing))
-    return table.select(names)
+    table = table.select(names)
+    for i, column in enumerate(table.columns):
+        if pa.types.is_floating(column.type):
+            table = table.set_column(i, names[i], pc.if_else(pc.is_nan(column), None, column))
+    return table
 
 
 ZIP_MAGIC = (b"PK\x03\x04", b"PK\x05\x06")
@@ -81,9 +86,14 @@ def csv_members(key: str, data: bytes, container: str = "sniff") -> list[bytes]:
 
     With `container="sniff"` the bytes decide: a zip archive gives each of its
     file members in archive order, gzip data its decompressed bytes, anything
-    else itself. `"zip"` insists on an archive (anything else is an error) and
+    else itself. `"suffix"` goes by the key: `.csv` or `.zip`, exact and in lower
+    case, and anything else is an error. `"zip"` insists on an archive (anything else is an error) and
     `"csv"` takes the bytes as they are.
     """
+    if container == "suffix":
+        container = key[-4:].removeprefix(".")
+        if key[-4:] not in (".csv", ".zip"):
+            raise ValueError("neither .csv nor .zip")
     if container == "csv":
         return [data]
     if container == "zip" or data[:4] in ZIP_MAGIC:
@@ -182,5 +192,5 @@ def scan_by_suffix(keys: DataFrame, root: str, feed: str) -> tuple[DataFrame, Da
     """Route listed keys by suffix: `.csv` and `.zip` (exact, lower case) are
     decoded, any other suffix is not opened. Returns (rows, rejects)."""
     readable = keys.where(F.col("file_key").endswith(".csv") | F.col("file_key").endswith(".zip"))
-    decoded = scan_reports(readable, root, REPORT_SCHEMAS[feed], "reject")
+    decoded = scan_reports(readable, root, REPORT_SCHEMAS[feed], "reject", container="suffix")
     return rows(decoded), rejects(decoded)
