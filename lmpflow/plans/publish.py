@@ -18,7 +18,7 @@ from lmpflow.operators.reshape import as_curves_long
 from lmpflow.plans.feeds import as_daily, dam_daily, rtm_daily
 from lmpflow.operators.feeds import rtm_hourly
 from lmpflow.session import work_dir
-from lmpflow.sinks.keyed_files import write_keyed_csv
+from lmpflow.sinks.keyed_files import finish_writes, write_keyed_csv
 from lmpflow.sources.published import scan_published_rows
 from lmpflow.sources.tables import raw_table, read_table
 
@@ -96,6 +96,8 @@ def publish(spark: SparkSession, new: DataFrame, root: str | None, existing: Dat
     if existing is None:
         if root is None:
             raise ValueError("either a published root or the existing rows are needed")
+        # What is read must hold all that earlier runs committed.
+        finish_writes(spark, root)
         touched_keys = new.select("output_key").distinct()
         existing = scan_published_rows(touched_keys, root)
     merged = merged_state(new, existing)

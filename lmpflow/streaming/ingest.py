@@ -34,6 +34,7 @@ from lmpflow.operators.validate import with_checks
 from lmpflow.plans.publish import publish
 from lmpflow.schemas import LISTING
 from lmpflow.session import settled
+from lmpflow.sinks.keyed_files import finish_writes
 from lmpflow.sinks.landing import land_raw, read_landed, rows_of_files
 from lmpflow.sources.objects import path_exists
 from lmpflow.sources.published import scan_published_rows
@@ -149,6 +150,7 @@ def ingest_batch(
     earlier = settled(earlier_rtm_rows(spark, raws["rtm"], rows["rtm"], everything, epoch, state_root), "earlier-rows")
     others = earlier.join(chosen.select("file_key"), "file_key", "left_anti")
     new = settled(new_series_rows({**rows, "rtm": rows["rtm"].unionByName(others)}), "new-series")
+    finish_writes(spark, published_root)
     published = settled(scan_published_rows(new.select("output_key").distinct(), published_root), "published-before")
     existing = without_partial_means(spark, published, new, earlier, epoch, state_root)
     merged = publish(spark, new, published_root, existing=existing)
