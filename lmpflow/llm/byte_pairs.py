@@ -25,7 +25,8 @@ from lmpflow.llm.words import in_runs
 #: How byte-level tokenizers part a text into words before they merge bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_CACHED_PIECES = 300_000
+#: Pieces kept before the older ones go, unless they are met again.
+_CACHED_PIECES = 400_000
 _CACHED_PAIRS = 1_000_000
 #: No piece longer than this is kept; such pieces seldom recur.
 _KEPT_LENGTH = 64
@@ -123,7 +124,7 @@ class BytePairs:
     before it; the first piece of a text has none and is kept as a tuple.
     """
 
-    def __init__(self, definition: str, special_tokens: bool = True):
+    def __init__(self, definition: str, special_tokens: bool = True, kept: int = _CACHED_PIECES):
         self.vocabulary = Vocabulary(definition)
         self.special = self.vocabulary.special if special_tokens else {}
         self.parting = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
@@ -131,6 +132,8 @@ class BytePairs:
         self.words = regex.compile(WORDS)
         self.borders = regex.compile(r"(?<=[^\s\x1C-\x1F]) ")
         self.pieces: dict[str | tuple, bytes] = {}
+        self.older: dict[str | tuple, bytes] = {}
+        self.kept = kept
         self.pairs: dict[int, bool] = {}
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
@@ -140,15 +143,14 @@ class BytePairs:
 
     def _encode_run(self, texts: list[str]) -> Iterator[bytes]:
         parted = [self._pieces(text, _at_spaces) for text in texts]
-        fresh = set(chain.from_iterable(parted)).difference(self.pieces)
+        if len(self.pieces) > self.kept:
+            self.older, self.pieces = self.pieces, {}
+        fresh = self._unmet(parted)
         # A word can reach across a space that comes after white space.
         odd = {piece for piece in fresh if _whole(piece)[-1:].isspace()}
         if odd:
             parted = [pieces if odd.isdisjoint(pieces) else self._pieces(text, self.borders.split) for text, pieces in zip(texts, parted, strict=True)]
-            fresh = set(chain.from_iterable(parted)).difference(self.pieces)
-        if len(self.pieces) + len(fresh) > _CACHED_PIECES:
-            self.pieces.clear()
-            fresh = set(chain.from_iterable(parted))
+            fresh = self._unmet(parted)
         rare = self._learn(fresh)
         for pieces in parted:
             try:
@@ -156,6 +158,12 @@ class BytePairs:
             except KeyError:
                 yield b"".join(rare[piece] if piece in rare else self.pieces[piece] for piece in pieces)
 
+    def _unmet(self, parted: list[list[str | tuple]]) -> set[str | tuple]:
+        fresh = set(chain.from_iterable(parted)).difference(self.pieces)
+        again = {piece: self.older[piece] for piece in fresh if piece in self.older}
+        self.pieces.update(again)
+        return fresh.difference(again)
+
     def _pieces(self, text: str, cut: Callable[[str], list[str]]) -> list[str | tuple]:
         parts = self.parting.split(text) if self.parting and self.parting.search(text) else [text]
         found: list[str | tuple] = []
@@ -167,8 +175,11 @@ class BytePairs:
     def _learn(self, pieces: set[str | tuple]) -> dict[str | tuple, bytes]:
         """Keep the ids of new pieces; those of long ones, or with white space last, are returned."""
         whole = {piece: _whole(piece) for piece in pieces}
-        parted = {piece: list(map(str.encode, self.words.findall(text))) for piece, text in whole.items() if text not in self.special}
-        ids = self.encode_words(set(chain.from_iterable(parted.values())))
+        parted = {piece: self.words.findall(text) for piece, text in whole.items() if text not in self.special}
+        words = set(chain.from_iterable(parted.values()))
+        # A word after a space may have been met as a piece.
+        ids = {word: self.pieces[word[1:]] for word in words if word[0] == " " and word[1:] in self.pieces}
+        ids |= {word.decode(): found for word, found in self.encode_words({word.encode() for word in words.difference(ids)}).items()}
         found = {piece: b"".join(map(ids.__getitem__, words)) for piece, words in parted.items()}
         found |= {piece: self.token_ids[self.special[text]] for piece, text in whole.items() if text in self.special}
         rare = {piece for piece, text in whole.items() if len(text) > _KEPT_LENGTH or text[-1:].isspace()}

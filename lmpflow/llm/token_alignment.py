@@ -25,13 +25,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lmpflow.llm.byte_pairs import byte_pairs
+from lmpflow.llm.byte_pairs import BytePairs
 from lmpflow.llm.staging import stage
 from lmpflow.llm.words import in_runs
 
 #: Links that a task holds at a time.
 _BLOCK_LINKS = 1 << 21
-_CACHED_UNITS = 150_000
+#: Words kept before the older ones go, unless they are met again.
+_CACHED_UNITS = 200_000
 _KEPT_LENGTH = 64
 #: A space that comes after anything but white space parts the words of both tokenizers.
 _BORDER = re.compile(r"(?<=\S) ")
@@ -75,10 +76,12 @@ class Aligner:
     """
 
     def __init__(self, byte_level: str, piece_model: bytes):
-        self.pairs = byte_pairs(byte_level, special_tokens=False)
+        # Words are kept with their groups, not a second time with their ids.
+        self.pairs = BytePairs(byte_level, special_tokens=False, kept=0)
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self.piece_bytes = [self._bytes_of(self.pieces.id_to_piece(i)) for i in range(self.pieces.vocab_size())]
         self.units: dict[str, tuple | None] = {}
+        self.older: dict[str, tuple | None] = {}
 
     @staticmethod
     def _bytes_of(piece: str) -> bytes:
@@ -91,10 +94,12 @@ class Aligner:
         A word gives its ids on each side, groups, groups as text, and the links
         as numbers, or None where the two sides' bytes differ.
         """
-        fresh = list(set(chain.from_iterable(texts)).difference(self.units))
-        if len(self.units) + len(fresh) > _CACHED_UNITS:
-            self.units.clear()
-            fresh = list(set(chain.from_iterable(texts)))
+        if len(self.units) > _CACHED_UNITS:
+            self.older, self.units = self.units, {}
+        unmet = set(chain.from_iterable(texts)).difference(self.units)
+        again = {unit: self.older[unit] for unit in unmet if unit in self.older}
+        self.units.update(again)
+        fresh = list(unmet.difference(again))
         long = {}
         ours = self.pairs.encode(" " + unit for unit in fresh)
         for unit, ids, theirs in zip(fresh, ours, self.pieces.encode(fresh, num_threads=1), strict=True):
