@@ -47,25 +47,9 @@ _ARROW = pa.schema([
 ])
 
 
-def align(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> list[tuple[list[int], list[int]]] | None:
-    """Groups of ids between the bytes where both sides end; None if their bytes differ."""
-    left, right = [a_bytes[i] for i in a], [b_bytes[i] for i in b]
-    if b"".join(left) != b"".join(right):
-        return None
-    groups, at, other, ahead = [], 0, 0, 0
-    first_a = first_b = 0
-    while at < len(a) or other < len(b):
-        # `ahead` is how many bytes the left side is before the right one.
-        if ahead <= 0 and at < len(a):
-            ahead += len(left[at])
-            at += 1
-        else:
-            ahead -= len(right[other])
-            other += 1
-        if not ahead:
-            groups.append((a[first_a:at], b[first_b:other]))
-            first_a, first_b = at, other
-    return groups
+def _spread(counts: np.ndarray) -> np.ndarray:
+    """0, 1, ... up to each count, one after the other."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
 class Aligner:
@@ -80,6 +64,9 @@ class Aligner:
         self.pairs = BytePairs(byte_level, special_tokens=False, kept=0)
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self.piece_bytes = [self._bytes_of(self.pieces.id_to_piece(i)) for i in range(self.pieces.vocab_size())]
+        self.sizes = [np.array(list(map(len, side))) for side in (self.pairs.vocabulary.bytes_of, self.piece_bytes)]
+        most = max(map(len, self.sizes))
+        self.names = [[f"{i}{mark}" for i in range(most)] for mark in (",", "|", ";")]
         self.units: dict[str, tuple | None] = {}
         self.older: dict[str, tuple | None] = {}
 
@@ -100,21 +87,47 @@ class Aligner:
         again = {unit: self.older[unit] for unit in unmet if unit in self.older}
         self.units.update(again)
         fresh = list(unmet.difference(again))
-        long = {}
-        ours = self.pairs.encode(" " + unit for unit in fresh)
-        for unit, ids, theirs in zip(fresh, ours, self.pieces.encode(fresh, num_threads=1), strict=True):
-            a = np.frombuffer(ids, "<u4").tolist()
-            # The library gives an empty text no piece for the space before it.
-            theirs = theirs or [self.pieces.piece_to_id("▁")]
-            groups = align(a, theirs, self.pairs.vocabulary.bytes_of, self.piece_bytes)
-            found = None
-            if groups is not None:
-                told = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
-                links = np.array([i << 32 | j for x, y in groups for i in x for j in y], np.int64).tobytes()
-                found = (len(a), len(theirs), len(groups), told, links)
-            (self.units if len(unit) <= _KEPT_LENGTH else long)[unit] = found
+        # The library gives an empty text no piece for the space before it.
+        theirs = [ids or [self.pieces.piece_to_id("▁")] for ids in self.pieces.encode(fresh, num_threads=1)]
+        ours = list(self.pairs.encode(" " + unit for unit in fresh))
+        spelled = [b"".join(map(self.piece_bytes.__getitem__, ids)) for ids in theirs]
+        sound = [i for i, unit in enumerate(fresh) if spelled[i] == f" {unit}".encode()]
+        found = dict.fromkeys(fresh)
+        if sound:
+            a = [np.frombuffer(ours[i], "<u4") for i in sound]
+            found.update(zip((fresh[i] for i in sound), self._align(a, [theirs[i] for i in sound]), strict=True))
+        long = {unit: found.pop(unit) for unit in fresh if len(unit) > _KEPT_LENGTH}
+        self.units.update(found)
         return long
 
+    def _align(self, ours: list[np.ndarray], theirs: list[list[int]]) -> Iterator[tuple]:
+        """Groups of many words at once; both sides of a word have the same bytes."""
+        n_a, n_b = np.array(list(map(len, ours))), np.array(list(map(len, theirs)))
+        a, b = np.concatenate(ours).astype(np.int64), np.fromiter(chain.from_iterable(theirs), np.int64, n_b.sum())
+        ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        of_a, of_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
+        in_a, in_b = np.bincount(of_a), np.bincount(of_b)
+        # Every token of one side with every one of the other side's in its group.
+        partners = in_b[of_a]
+        first = (np.cumsum(in_b) - in_b)[of_a]
+        links = np.repeat(a, partners) << 32 | b[np.repeat(first, partners) + _spread(partners)]
+        last_a = np.cumsum(n_a) - 1
+        link_cuts = np.cumsum(partners)[last_a]
+        group_cuts = of_a[last_a] + 1
+
+        # The groups as text: each token with the mark after it.
+        order = np.argsort(np.concatenate([2 * of_a, 2 * of_b + 1]), kind="stable")
+        marks = np.concatenate([np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)])
+        marks[np.cumsum(in_a) - 1] = 1
+        marks[len(a) + np.cumsum(in_b) - 1] = 2
+        told = [self.names[mark][i] for mark, i in zip(marks[order].tolist(), np.concatenate([a, b])[order].tolist(), strict=True)]
+        cuts = np.cumsum(n_a + n_b)
+        data, at, link, group = links.tobytes(), 0, 0, 0
+        for count_a, count_b, stop, next_link, next_group in zip(n_a.tolist(), n_b.tolist(), cuts.tolist(), link_cuts.tolist(), group_cuts.tolist(), strict=True):
+            yield count_a, count_b, next_group - group, "".join(told[at:stop]), data[8 * link:8 * next_link]
+            at, link, group = stop, next_link, next_group
+
 
 @lru_cache(maxsize=1)
 def _aligner(byte_level: str, piece_model: bytes) -> Aligner:
@@ -166,7 +179,7 @@ def _align_texts(byte_level: str, piece_model: bytes):
                     else:
                         a, b, groups, told, linked = zip(*found, strict=True)
                         pairs = np.frombuffer(b"".join(linked), np.int64)
-                        rows.append((key, sum(a), sum(b), sum(groups), len(pairs), hashlib.sha256(";".join(told).encode()).hexdigest()))
+                        rows.append((key, sum(a), sum(b), sum(groups), len(pairs), hashlib.sha256("".join(told)[:-1].encode()).hexdigest()))
                         links.append(pairs)
                     copies.append(times)
                     held += len(links[-1])
