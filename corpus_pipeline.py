@@ -1,7 +1,7 @@
 """From raw documents to token files, in stages.
 
 Each stage takes the documents that the one before kept. Its result is written
-as Parquet and read again, so that a failed run can go on from there.
+as Parquet and read again, so that nothing before it runs twice.
 """
 
 from __future__ import annotations
