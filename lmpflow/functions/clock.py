@@ -61,3 +61,32 @@ def hours_in_day(day: Column) -> Column:
         .otherwise(24)
         .cast("int")
     )
+
+
+def clock_hour_number(date: Column, flag: Column) -> Column:
+    """Place of a local hour in a count without gaps: hours of standard time since 1970.
+
+    Both autumn 01:00 hours have a place of their own, and the hour that the spring
+    change leaves out has none; see `clock_hour`.
+    """
+    day = F.to_date(date)
+    starts = hour_start(spring_forward_day(F.year(day)), F.lit(4))
+    ends = hour_start(fall_back_day(F.year(day)), F.lit(2))
+    daylight = (date >= starts) & ((date < ends) | ((date == ends) & (flag == 0)))
+    return F.unix_date(day).cast("long") * 24 + F.hour(date) - daylight.cast("int")
+
+
+def clock_hour(number: Column) -> Column:
+    """The local hour at a place, as a struct of `date` and `repeated_hour_flag`.
+
+    A date and flag that don't come back from their own number are no clock hour.
+    """
+    day = F.date_from_unix_date(F.floor(number / 24).cast("int"))
+    standard = hour_start(day, F.pmod(number, F.lit(24)).cast("int") + 1)
+    starts = hour_start(spring_forward_day(F.year(day)), F.lit(3))
+    ends = hour_start(fall_back_day(F.year(day)), F.lit(2))
+    daylight = (standard >= starts) & (standard < ends)
+    return F.struct(
+        F.when(daylight, F.timestamp_add("HOUR", F.lit(1), standard)).otherwise(standard).alias("date"),
+        (standard == ends).cast("int").alias("repeated_hour_flag"),
+    )
