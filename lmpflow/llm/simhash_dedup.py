@@ -83,7 +83,8 @@ def near_pairs(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     # Equal segments share the entries of all their bits; the first is enough.
     once = (F.col("a.hole") == 0) | (F.col("a.bit") != F.col("b.bit"))
     near = F.bit_count(F.col("a.mark").bitwiseXOR(F.col("b.mark"))) <= max_bits
-    return a.join(b, same_entry & (F.col("a.mark") < F.col("b.mark")) & once & near).select(
+    # Spark takes the index for as small as the fingerprints and would broadcast it.
+    return a.join(b.hint("merge"), same_entry & (F.col("a.mark") < F.col("b.mark")) & once & near).select(
         F.col("a.mark").alias("a"), F.col("b.mark").alias("b")
     )
 

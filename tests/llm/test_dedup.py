@@ -44,6 +44,12 @@ def test_near_pairs_at_every_distance(spark):
         assert {(r.a, r.b) for r in rows} == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % (1 << 64)).bit_count() <= most}
 
 
+def test_the_index_is_never_broadcast(spark, tmp_path):
+    spark.range(100).write.parquet(str(tmp_path / "marks"))
+    plan = simhash_dedup.near_pairs(spark.read.parquet(str(tmp_path / "marks")))._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_one_of_each_group_stays_with_all_columns(make_docs, odd_texts):
     docs = make_docs([*odd_texts, (None, "no id here")])
     kept = simhash_dedup.drop_near_copies(docs)
