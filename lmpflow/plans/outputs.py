@@ -4,6 +4,7 @@ result shows exactly what was written."""
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -21,10 +22,10 @@ from lmpflow.schemas import ISO
 from lmpflow.session import work_dir
 from lmpflow.sinks.keyed_files import write_csv_gz, write_keyed_csv
 from lmpflow.sinks.prices_table import read_prices, write_prices
-from lmpflow.sources.objects import map_objects
+from lmpflow.sources.objects import filesystem, map_objects
 from lmpflow.sources.published import scan_published_rows
 from lmpflow.sources.reports import rows as decoded_rows
-from lmpflow.sources.reports import scan_reports
+from lmpflow.sources.reports import parse_csv, scan_reports
 from lmpflow.sources.tables import raw_table, read_table
 
 
@@ -90,20 +91,33 @@ HOURLY_DAM_FILE = T.StructType(
 )
 
 
-def read_csv_file(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows of one CSV (plain or gzip) file with a header, bound by name."""
-    folder, name = path.rstrip("/").rsplit("/", 1)
-    keys = spark.createDataFrame([(name,)], "file_key string")
-    decoded = scan_reports(keys, folder, schema, on_error="fail", partitions=1)
-    return decoded_rows(decoded).select(*[f.name for f in schema.fields])
+def read_csv_members(members: DataFrame, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of one gzip CSV file with a header, bound by name.
+
+    `members` says where the file's gzip members lie, as `write_csv_gz` returns
+    it, so that many tasks read one file.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, whole = filesystem(path)
+        with fs.open_input_file(whole) as source:
+            with gzip.GzipFile(fileobj=source) as text:
+                header = text.readline()
+            for batch in batches:
+                for start, size in zip(batch.column("start").to_pylist(), batch.column("bytes").to_pylist()):
+                    source.seek(start)
+                    yield from parse_csv(header + gzip.decompress(source.read(size)), schema).to_batches(10_000)
+
+    filled = members.where("rows > 0").select("start", "bytes")
+    return filled.repartition(max(2, members.sparkSession.sparkContext.defaultParallelism * 2), "start").mapInArrow(read, schema)
 
 
 def write_hourly_dam_file(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Write all hourly day-ahead rows as one gzip CSV at `target` (replacing
     it) and return the rows read back from that file."""
     hourly = dam_hourly(raw_table(spark, root, "dam"))
-    write_csv_gz(hourly, target, ["date", "node", "dam", "repeated_hour_flag"])
-    return read_csv_file(spark, target, HOURLY_DAM_FILE)
+    members = write_csv_gz(hourly, target, ["date", "node", "dam", "repeated_hour_flag"])
+    return read_csv_members(members, target, HOURLY_DAM_FILE)
 
 
 def run_write_csv_gz(spark: SparkSession, root: str) -> DataFrame:
@@ -156,8 +170,6 @@ CHECKSUM_SCHEMA = T.StructType(
 
 
 def _checksums(key: str, data: bytes) -> Iterator[pa.RecordBatch]:
-    import gzip
-
     yield pa.RecordBatch.from_arrays(
         [
             pa.array([key]),

@@ -11,6 +11,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+from lmpflow.plans.outputs import HOURLY_DAM_FILE, read_csv_members
 from lmpflow.sinks.keyed_files import write_csv_gz, write_keyed_csv
 from lmpflow.sources.objects import keys_frame, scan_binary
 from lmpflow.sources.published import scan_published
@@ -161,6 +162,20 @@ def test_write_csv_gz_replaces_target(spark, scratch):
     assert sorted(os.listdir(os.path.dirname(target))) == ["hourly.csv.gz"]
 
 
+def test_many_tasks_write_and_read_one_gzip_file(spark, scratch):
+    df = spark.range(0, 1000, 1, 5).selectExpr("timestamp_ntz'2022-01-01 00:00:00' date", "concat('N ', id) node", "id / 4 dam", "0 repeated_hour_flag")
+    target = os.path.join(scratch, "out", "hourly.csv.gz")
+    members = write_csv_gz(df, target, df.columns)
+    assert members.where("rows > 0").count() == 5
+    assert sorted(read_csv_members(members, target, HOURLY_DAM_FILE).collect()) == sorted(df.collect())
+    with gzip.open(target, "rt") as f:
+        assert len(f.read().splitlines()) == 1001
+    members = write_csv_gz(df.limit(0), target, df.columns)
+    assert read_csv_members(members, target, HOURLY_DAM_FILE).count() == 0
+    with gzip.open(target, "rt") as f:
+        assert f.read() == "date,node,dam,repeated_hour_flag\n"
+
+
 def test_list_objects_keeps_every_object(spark, scratch):
     from lmpflow.sources.listing import list_objects
 
