@@ -70,7 +70,7 @@ def ingest_entries(chosen: DataFrame, rows: dict[str, DataFrame], run_id: int) -
 
 
 def land_feeds(raws: dict[str, DataFrame], state_root: str) -> dict[str, DataFrame]:
-    """Land each feed's raw rows partitioned by file date (once per ingest)."""
+    """Land each feed's raw rows partitioned by month (once per ingest)."""
     landed = {}
     for feed, raw in raws.items():
         path = f"{state_root}/landed/{feed}"

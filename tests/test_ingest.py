@@ -1,6 +1,7 @@
 """The incremental ingest on hand-built report rows."""
 
 import datetime as dt
+import os
 
 from lmpflow.schemas import LISTING
 from lmpflow.streaming.ingest import ingest_batch, land_feeds, touched_rows
@@ -29,3 +30,11 @@ def test_late_rows_of_a_later_batch_complete_the_mean(spark, tmp_path):
         ingest_batch(spark, batch, epoch, landed, published, state)
     found = touched_rows(spark, published, state).orderBy("output_key", "line_no").collect()
     assert [row["price"] for row in found] == [7.0, 30.0, 60.0]
+
+
+def test_landed_rows_lie_in_a_folder_for_each_month(spark, tmp_path):
+    keys = [f"00012301/rtm_2024{month:02d}{day:02d}_a.csv" for month in (1, 2) for day in range(1, 29)]
+    rows = [(key, 1, "01/02/2024", 24, 1, "HUB", 15.0, "N") for key in keys]
+    landed = land_feeds({"rtm": spark.createDataFrame(rows, RAW["rtm"]).repartition(5)}, str(tmp_path))
+    assert len([name for name in os.listdir(tmp_path / "landed" / "rtm") if "=" in name]) == 2
+    assert landed["rtm"].count() == len(keys)
