@@ -3,10 +3,10 @@
 * Day-ahead rows are normalised row by row; each micro-batch writes its
   hourly rows and its quarantined rows as the batch's own partition, so a
   batch replayed after a restart replaces itself instead of adding rows.
-* Real-time hourly means are a streaming aggregation: the state store keeps
-  (sum, count) per node, flag and hour, so a row arriving however late
-  revises its hour. Updated groups are appended per batch; the current table
-  is the latest version of each group.
+* Real-time hourly means keep sums and a count as the state of each node, flag
+  and hour. A batch appends those of its own rows, as its own partition, and
+  the state of an hour is their total, so a row arriving however late revises
+  its hour. No executor holds the hours of the whole history in memory.
 * Ancillary-service hours depend on the whole day (completeness), so each
   batch recomputes every delivery date it touches from all rows received so
   far and records the new version of those days.
@@ -47,9 +47,9 @@ def dam_stream_result(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(out_path).select("date", "node", "dam", "repeated_hour_flag")
 
 
-def rtm_partial_sums(raw_stream: DataFrame) -> DataFrame:
-    """Running sums and counts of usable prices per node, flag and hour."""
-    checked = with_checks(raw_stream, "rtm").where(key_fields_ok() & F.col("SettlementPointName").isNotNull())
+def rtm_partial_sums(raw: DataFrame) -> DataFrame:
+    """Sums and counts of usable prices per node, flag and hour."""
+    checked = with_checks(raw, "rtm").where(key_fields_ok() & F.col("SettlementPointName").isNotNull())
     p = F.col("SettlementPointPrice")
     price = F.when(~F.isnan(p), p)
     return checked.groupBy(
@@ -61,15 +61,14 @@ def rtm_partial_sums(raw_stream: DataFrame) -> DataFrame:
 
 def start_rtm_stream(raw_stream: DataFrame, out_path: str, quarantine_path: str, checkpoint: str, trigger_once=True):
     """Keep hourly real-time means up to date; quarantined rows go beside."""
-    updates = rtm_partial_sums(raw_stream)
 
     def run(batch: DataFrame, epoch: int) -> None:
-        _epoch_write(batch, out_path, epoch)
+        _epoch_write(rtm_partial_sums(batch), out_path, epoch)
 
     def run_rejects(batch: DataFrame, epoch: int) -> None:
         _epoch_write(quarantine(batch, "rtm"), quarantine_path, epoch)
 
-    w = updates.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint + "/hourly")
+    w = raw_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint + "/hourly")
     q = raw_stream.writeStream.foreachBatch(run_rejects).option("checkpointLocation", checkpoint + "/quarantine")
     if trigger_once:
         w, q = w.trigger(availableNow=True), q.trigger(availableNow=True)
@@ -77,14 +76,13 @@ def start_rtm_stream(raw_stream: DataFrame, out_path: str, quarantine_path: str,
 
 
 def rtm_stream_result(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current hourly means: the latest version of every group."""
-    versions = spark.read.parquet(out_path)
-    parts = ("price_micros", "price_sum", "price_size", "price_count")
-    latest = versions.groupBy("node", "repeated_hour_flag", "date").agg(
-        F.max_by(F.struct(*parts), "epoch").alias("v")
+    """Current hourly means, from the sums of all batches."""
+    hours = spark.read.parquet(out_path).groupBy("node", "repeated_hour_flag", "date").agg(
+        F.try_sum("price_micros").alias("price_micros"),
+        *[F.sum(part).alias(part) for part in ("price_sum", "price_size", "price_count")],
     )
-    return latest.where(F.col("v.price_count") > 0).select(
-        "node", "repeated_hour_flag", mean_from_parts(*(F.col(f"v.{part}") for part in parts)).alias("rtm"), "date"
+    return hours.where(F.col("price_count") > 0).select(
+        "node", "repeated_hour_flag", mean_from_parts(*(F.col(part) for part in ("price_micros", "price_sum", "price_size", "price_count"))).alias("rtm"), "date"
     )
 
 

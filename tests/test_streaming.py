@@ -57,6 +57,8 @@ def test_rtm_stream_late_rows_revise_hours(spark, scratch):
     got = sorted(tuple(r) for r in hourly.rtm_stream_result(spark, out).collect())
     want = sorted(tuple(r) for r in rtm_hourly(spark.createDataFrame(early + late, RTM_REPORT)).collect())
     assert got == want == [("N1", 0, 15.0, T(2022, 11, 6, 1))]
+    # The hours' sums are in the table, not in the memory of the executors.
+    assert not os.path.exists(os.path.join(ckpt, "hourly", "state"))
 
 
 def test_arrivals_choice_on_arrival(spark, scratch):
