@@ -1,6 +1,7 @@
 """Gapless history, restated files and price spikes, on rows made up for each test."""
 
 import datetime as dt
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -117,5 +118,6 @@ def test_spikes_join_whatever_the_order_of_rows(spark, scratch):
         spark.createDataFrame(every[part::3], RTM).coalesce(1).write.mode("append").parquet(landing)
         spikes.start_spike_stream(stream(), f"{scratch}/episodes", f"{scratch}/checkpoint").awaitTermination()
     seconds = lambda c: F.to_timestamp_ntz(F.date_format(c, "yyyy-MM-dd HH:mm:ss")).alias(c)
+    assert not os.path.exists(f"{scratch}/checkpoint/state")
     found = spikes.spike_stream_result(spark, f"{scratch}/episodes").select("node", seconds("start_utc"), seconds("end_utc"), "intervals", "peak_price")
     assert sorted(map(tuple, found.collect())) == expected
