@@ -11,6 +11,7 @@ from lmpflow.operators.feeds import dam_hourly, rtm_hourly
 from lmpflow.operators.merge import resort_series
 from lmpflow.plans.feeds import dam_daily
 from lmpflow.schemas import AS_CURVES, AS_HUBS
+from lmpflow.session import dealt_out
 from lmpflow.sources.tables import raw_table, read_table
 
 
@@ -53,22 +54,17 @@ def touched_keys(dam_rows: DataFrame, rtm_rows: DataFrame) -> DataFrame:
 
 def published_duplicates(published: DataFrame) -> DataFrame:
     """Whole-row duplicates per published file and hours holding revisions."""
-    per_row = published.groupBy("output_key", "date", "price", "repeated_hour_flag").agg(F.count("*").alias("n"))
-    revised = (
-        per_row.groupBy("output_key", "date", "repeated_hour_flag")
-        .agg(F.count_distinct("price").alias("prices"))
-        .groupBy("output_key")
-        .agg(F.sum((F.col("prices") > 1).cast("long")).alias("revised_hours"))
+    # A file is a month of hours. With its rows in one place nothing is collected before the shuffle.
+    files = dealt_out(published.select("output_key", "date", "price", "repeated_hour_flag"), "output_key")
+    per_row = files.groupBy("output_key", "date", "price", "repeated_hour_flag").agg(F.count("*").alias("rows"))
+    per_hour = per_row.groupBy("output_key", "date", "repeated_hour_flag").agg(
+        F.sum("rows").alias("rows"), F.count("*").alias("distinct_rows"), F.count("price").alias("prices")
     )
-    counts = per_row.groupBy("output_key").agg(
-        F.sum("n").cast("long").alias("rows"), F.count("*").cast("long").alias("distinct_rows")
-    )
-    return counts.join(revised, "output_key").select(
-        "output_key",
-        "rows",
-        "distinct_rows",
-        (F.col("rows") - F.col("distinct_rows")).alias("duplicates"),
-        F.col("revised_hours").cast("long").alias("revised_hours"),
+    return per_hour.groupBy("output_key").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("distinct_rows").alias("distinct_rows"),
+        F.sum(F.col("rows") - F.col("distinct_rows")).alias("duplicates"),
+        F.sum((F.col("prices") > 1).cast("long")).alias("revised_hours"),
     )
 
 
