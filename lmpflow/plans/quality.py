@@ -16,9 +16,10 @@ from lmpflow.functions.keys import curve_name, delivery_day
 from lmpflow.functions.prices import exact_mean
 from lmpflow.operators.choice import chosen_files, dated_files, rows_of_chosen
 from lmpflow.operators.feeds import as_hour_products, as_hourly
-from lmpflow.operators.validate import key_fields_ok, row_validation, with_checks
+from lmpflow.operators.validate import HOUR_COLUMN, key_fields_ok, row_validation, with_checks
 from lmpflow.plans.feeds import dam_daily, rtm_daily
 from lmpflow.schemas import AS_CURVES, AS_PRODUCT_CURVES, REPORT_COLUMNS
+from lmpflow.session import dealt_out
 from lmpflow.sources.tables import raw_table, read_table
 
 
@@ -33,11 +34,13 @@ def raw_duplicate_lines(dam_raw: DataFrame, as_raw: DataFrame, rtm_raw: DataFram
     """Files with lines equal in every report column to an earlier line.
 
     Grouping treats nulls as equal and NaN as equal to NaN, which is the
-    comparison wanted here; the first aggregate collapses repeats map-side.
+    comparison wanted here. Lines are dealt out by file and hour: equal ones
+    meet, and neighbours with the same long key shrink to little in the shuffle.
     """
     out = None
     for feed, raw in (("dam", dam_raw), ("as", as_raw), ("rtm", rtm_raw)):
-        per_line = raw.groupBy("file_key", *REPORT_COLUMNS[feed]).agg(F.count("*").alias("n"))
+        lines = dealt_out(raw.select("file_key", *REPORT_COLUMNS[feed]), "file_key", HOUR_COLUMN[feed])
+        per_line = lines.groupBy("file_key", *REPORT_COLUMNS[feed]).agg(F.count("*").alias("n"))
         per_file = per_line.groupBy("file_key").agg(
             F.sum("n").cast("long").alias("lines"), F.count("*").cast("long").alias("distinct_lines")
         )
