@@ -24,20 +24,19 @@ from lmpflow.operators.validate import key_fields_ok, quarantine, with_checks
 from lmpflow.schemas import AS_CURVES
 
 
-def _epoch_write(df: DataFrame, path: str, epoch: int) -> None:
-    df.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("epoch").parquet(path)
+def epoch_write(df: DataFrame, path: str, epoch: int) -> None:
+    """Write a batch's rows as its own partition, `epoch`, of the table at `path`."""
+    # Written to its folder directly: Spark would sort rows that it partitions itself.
+    df.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
 
 def start_dam_stream(raw_stream: DataFrame, out_path: str, quarantine_path: str, checkpoint: str, trigger_once=True):
     """Normalise streaming day-ahead rows into `out_path` (quarantine beside)."""
 
     def run(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        _epoch_write(dam_hourly(batch), out_path, epoch)
-        _epoch_write(quarantine(batch, "dam"), quarantine_path, epoch)
-        batch.unpersist()
+        # Reading a batch's files twice costs less than keeping its rows in memory.
+        epoch_write(dam_hourly(batch), out_path, epoch)
+        epoch_write(quarantine(batch, "dam"), quarantine_path, epoch)
 
     w = raw_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if trigger_once else w).start()
@@ -63,10 +62,10 @@ def start_rtm_stream(raw_stream: DataFrame, out_path: str, quarantine_path: str,
     """Keep hourly real-time means up to date; quarantined rows go beside."""
 
     def run(batch: DataFrame, epoch: int) -> None:
-        _epoch_write(rtm_partial_sums(batch), out_path, epoch)
+        epoch_write(rtm_partial_sums(batch), out_path, epoch)
 
     def run_rejects(batch: DataFrame, epoch: int) -> None:
-        _epoch_write(quarantine(batch, "rtm"), quarantine_path, epoch)
+        epoch_write(quarantine(batch, "rtm"), quarantine_path, epoch)
 
     w = raw_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint + "/hourly")
     q = raw_stream.writeStream.foreachBatch(run_rejects).option("checkpointLocation", checkpoint + "/quarantine")
@@ -92,15 +91,15 @@ def start_as_stream(raw_stream: DataFrame, rows_path: str, out_path: str, quaran
 
     def run(batch: DataFrame, epoch: int) -> None:
         dated = batch.withColumn("_row_day", report_date("DeliveryDate"))
-        _epoch_write(dated, rows_path, epoch)
-        _epoch_write(quarantine(batch, "as"), quarantine_path, epoch)
+        epoch_write(dated, rows_path, epoch)
+        epoch_write(quarantine(batch, "as"), quarantine_path, epoch)
         touched = dated.where(F.col("_row_day").isNotNull()).select(F.col("_row_day").alias("day")).distinct()
         so_far = spark.read.parquet(rows_path).join(
             touched.withColumnRenamed("day", "_row_day"), "_row_day", "left_semi"
         ).drop("_row_day", "epoch")
         hours = as_hourly(so_far).withColumn("day", F.to_date("date"))
         versions = touched.join(hours, "day", "left")
-        _epoch_write(versions, out_path, epoch)
+        epoch_write(versions, out_path, epoch)
 
     w = raw_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if trigger_once else w).start()
