@@ -10,10 +10,12 @@ most the hours of the calendar, however often its rows are repeated.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lmpflow.functions.clock import clock_hour, clock_hour_number
+from lmpflow.functions.clock import clock_hour
 from lmpflow.operators.feeds import as_hourly, rtm_hourly
 from lmpflow.plans.analytics import latest_candidates
 from lmpflow.schemas import AS_CURVES
@@ -23,14 +25,15 @@ from lmpflow.sources.tables import raw_table, read_table
 HOUR = ["date", "repeated_hour_flag"]
 
 
-def _numbered(hourly: DataFrame) -> DataFrame:
-    """Rows at real clock hours, with the hour's number in place of its date and flag.
-
-    The hours are written first, or Spark would check the clock for every report row.
-    """
-    numbered = settled(hourly, "hours").withColumn("hour", clock_hour_number(F.col("date"), F.col("repeated_hour_flag")))
-    real = clock_hour(F.col("hour")) == F.struct("date", F.col("repeated_hour_flag").cast("int").alias("repeated_hour_flag"))
-    return numbered.where(real).drop(*HOUR)
+def _calendar(*hourly: DataFrame) -> DataFrame:
+    """Every clock hour of the days between the first and the last row: `hour`, its
+    number, with `date` and `repeated_hour_flag`."""
+    dates = reduce(DataFrame.union, [rows.select(F.to_date("date").alias("day")) for rows in hourly])
+    ends = dates.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    # The day before has the first hour, for numbers count standard time.
+    days = ends.select(F.explode(F.sequence(F.unix_date("first") - 1, F.unix_date("last"))).alias("day"))
+    hours = days.select("day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("place")).select((F.col("day").cast("long") * 24 + F.col("place")).alias("hour"))
+    return settled(hours.select("hour", clock_hour(F.col("hour")).alias("clock")).select("hour", "clock.*"), "calendar")
 
 
 def without_gaps(prices: DataFrame, columns: list[str]) -> DataFrame:
@@ -66,16 +69,21 @@ def market_history(dam: DataFrame, rtm: DataFrame, services: DataFrame) -> DataF
     name, one row per hour; `services` has the four curves per hour, which hold
     for every node. Rows at times that are no clock hour are left out.
     """
+    dam, rtm, services = (settled(rows, "hours") for rows in (dam, rtm, services))
+    # Looked up in a calendar, for working out the clock changes takes long for each price.
+    calendar = _calendar(dam, rtm, services)
     none = F.lit(None).cast("double")
-    both = _numbered(dam.select("node", *HOUR, "dam")).select("node", "hour", "dam", none.alias("rtm")).union(_numbered(rtm.select("node", *HOUR, "rtm")).select("node", "hour", none.alias("dam"), "rtm"))
-    nodes = without_gaps(both.groupBy("node", "hour").agg(F.max("dam").alias("dam"), F.max("rtm").alias("rtm")), ["dam", "rtm"])
+    prices = dam.select("node", *HOUR, "dam", none.alias("rtm")).union(rtm.select("node", *HOUR, none.alias("dam"), "rtm"))
+    both = prices.join(calendar, HOUR).groupBy("node", "hour").agg(F.max("dam").alias("dam"), F.max("rtm").alias("rtm"))
+    nodes = without_gaps(both, ["dam", "rtm"])
     # One series for the whole market: a row per hour of the calendar.
-    market = without_gaps(_numbered(services).withColumn("node", F.lit("")), AS_CURVES)
-    market = settled(market.drop("node").withColumnRenamed("filled", "services_filled"), "service-hours")
-    return nodes.join(market, "hour", "left").select(
-        "node", clock_hour(F.col("hour")).alias("clock"), "dam", "rtm", *AS_CURVES,
+    market = without_gaps(services.join(calendar, HOUR).drop(*HOUR).withColumn("node", F.lit("")), AS_CURVES)
+    market = market.drop("node").withColumnRenamed("filled", "services_filled")
+    market = settled(calendar.join(market, "hour", "left"), "service-hours")
+    return nodes.join(market, "hour").select(
+        "node", *HOUR, "dam", "rtm", *AS_CURVES,
         F.concat("filled", F.coalesce("services_filled", F.array().cast("array<string>"))).alias("filled"),
-    ).select("node", "clock.*", "dam", "rtm", *AS_CURVES, "filled")
+    )
 
 
 def run_gapless_market_history(spark: SparkSession, root: str) -> DataFrame:

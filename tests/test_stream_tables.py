@@ -1,8 +1,9 @@
-"""What streams keep in tables, on rows made up for each test."""
+"""What streams and the market history keep in tables, on rows made up for each test."""
 
 import datetime as dt
 import os
 
+from lmpflow.plans.history import market_history
 from lmpflow.schemas import DAM_REPORT
 from lmpflow.streaming import arrivals, hourly
 
@@ -30,3 +31,13 @@ def test_choices_on_arrival_need_only_the_table_of_decisions(spark, scratch):
     found = {r.file_key: (r.chosen_on_arrival, r.displaces_key) for r in spark.read.parquet(out).collect()}
     assert found == {key("m"): (True, None), key("z"): (False, None), key("k"): (True, key("m")), key("l"): (False, None), key("b"): (True, key("k"))}
     assert not os.path.exists(os.path.join(checkpoint, "state"))
+
+
+def test_history_looks_clock_changes_up(spark):
+    hour = (T(2022, 11, 6, 1), 1)
+    prices = [spark.createDataFrame([("n", *hour, 2.0)], f"node string, date timestamp_ntz, repeated_hour_flag int, {name} double") for name in ("dam", "rtm")]
+    services = spark.createDataFrame([(*hour, 1.0, 1.0, 1.0, 1.0)], "date timestamp_ntz, repeated_hour_flag int, regup double, regdown double, spin double, nonspin double")
+    history = market_history(*prices, services)
+    assert [tuple(r) for r in history.collect()] == [("n", *hour, 2.0, 2.0, 1.0, 1.0, 1.0, 1.0, [])]
+    # Working out a year's clock changes for every row took most of the time.
+    assert "next_day" not in history._jdf.queryExecution().toString().lower()
