@@ -1,13 +1,18 @@
-"""Jobs over many report rows shuffle them once."""
+"""Jobs over many report rows shuffle, parse and format them once."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
+
+from lmpflow.operators.feeds import rtm_hourly
 from lmpflow.plans.analytics import dam_all_files_hourly, repost_diff
 from lmpflow.plans.published import published_duplicates
 from lmpflow.plans.quality import raw_duplicate_lines
 from lmpflow.schemas import LISTING
+from lmpflow.sinks.keyed_files import _format
 
 KEYS = ["00012331/dam_20240101_a.csv", "00012331/dam_20240101_b.csv"]
 DAM = "file_key string, DeliveryDate string, HourEnding string, SettlementPoint string, SettlementPointPrice double, DSTFlag string"
@@ -51,3 +56,20 @@ def test_reports_of_a_day(spark):
     changed = repost_diff(listing, reports(spark))
     assert [(r.later_key, r.later_price, r.chosen_price) for r in changed.collect()] == [(KEYS[1], 6.0, 4.0)]
     assert repartitions(every) == repartitions(changed) == 1
+
+
+def test_a_report_date_is_parsed_once_to_test_it_and_once_to_use_it(spark):
+    rows = [("f", "01/02/2024", 1, i, "N1", float(i), "N") for i in range(1, 5)]
+    plan = rtm_hourly(spark.createDataFrame(rows, RTM))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("gettimestamp(") <= 2
+
+
+def test_published_rows_are_formatted_as_pandas_does_without_its_writer(monkeypatch):
+    times = np.array(["2022-01-01T05", "1969-12-31T23", "2022-11-06T01"], "datetime64[us]")
+    rows = pd.DataFrame({"date": times, "price": [26.0, float("nan"), 1e-7], "repeated_hour_flag": np.array([0, 0, 1], np.int32)})
+    early = rows.assign(date=np.array(["0202-01-01", "2022-01-01", "2022-01-02"], "datetime64[us]"))
+    columns = [(name, name) for name in rows]
+    as_pandas = [frame.to_csv(index=False, header=False, date_format="%Y-%m-%d %H:%M:%S") for frame in (rows, early)]
+    assert [_format(frame, columns) for frame in (rows, early)] == as_pandas
+    monkeypatch.setattr(pd.DataFrame, "to_csv", None)
+    assert _format(rows, columns) == as_pandas[0]
